@@ -14,7 +14,7 @@ def utc_date(ts: Column) -> Column:
 
 def leading_date(text: Column) -> Column:
     """The first ten characters read as yyyy-MM-dd (the local date of an ISO timestamp)."""
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def iso_instant(text: Column) -> Column:

@@ -53,7 +53,7 @@ def as_list(v: Column) -> Column:
 
 
 def date_text(text: Column) -> Column:
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def with_documents(docs: DataFrame) -> DataFrame:
@@ -168,12 +168,14 @@ def _share_candidate(v: Column) -> tuple[Column, Column]:
     obj = as_object(v)
     lst = as_list(v)
     skipped = (
-        v.isNull() | F.is_variant_null(v)
-        | (is_num & (num == F.lit(0.0)))
-        | (is_str & (as_text == F.lit("")))
-        | (F.size(obj) == 0) | (F.size(lst) == 0)
+        v.isNull()
+        | F.coalesce(F.is_variant_null(v), F.lit(False))
+        | F.coalesce(is_num & (num == F.lit(0.0)), F.lit(False))
+        | F.coalesce(is_str & (as_text == F.lit("")), F.lit(False))
+        | F.coalesce(F.size(obj) == 0, F.lit(False))
+        | F.coalesce(F.size(lst) == 0, F.lit(False))
     )
-    inner = F.try_variant_get(v, "$.value")
+    inner = F.try_variant_get(v, "$.value", "variant")
     inner_kind = F.schema_of_variant(inner)
     inner_num = inner_kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     inner_shares = (
@@ -181,7 +183,7 @@ def _share_candidate(v: Column) -> tuple[Column, Column]:
         .when(inner_kind == F.lit("STRING"), text_to_double(F.try_variant_get(inner, "$", "string")))
     )
     has_value = obj.isNotNull() & inner.isNotNull()
-    decides = F.coalesce(~skipped & (is_num | is_str | has_value), F.lit(False))
+    decides = ~skipped & F.coalesce(is_num | is_str | has_value, F.lit(False))
     shares = F.when(is_num, num).when(is_str, text_to_double(as_text)).when(has_value, inner_shares)
     return decides, shares
 
@@ -189,8 +191,8 @@ def _share_candidate(v: Column) -> tuple[Column, Column]:
 def share_count(doc: Column) -> Column:
     """Share count from the cover page, the entity section, then the top level; first usable wins."""
     cands = [
-        F.try_variant_get(doc["CoverPage"], "$.EntityCommonStockSharesOutstanding"),
-        F.try_variant_get(doc["DocumentAndEntityInformation"], "$.EntityCommonStockSharesOutstanding"),
+        F.try_variant_get(doc["CoverPage"], "$.EntityCommonStockSharesOutstanding", "variant"),
+        F.try_variant_get(doc["DocumentAndEntityInformation"], "$.EntityCommonStockSharesOutstanding", "variant"),
         doc["CommonStockSharesOutstanding"],
     ]
     out = F.lit(None).cast("double")
