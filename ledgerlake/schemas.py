@@ -110,3 +110,8 @@ TABLES = {
 def nullable(schema: StructType) -> StructType:
     """The same schema with every field nullable, for reading files written by others."""
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
+def with_batch(schema: StructType) -> StructType:
+    """A copy of ``schema`` with the ``batch`` partition column of streamed outputs."""
+    return StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
