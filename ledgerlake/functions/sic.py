@@ -41,7 +41,8 @@ SIC_EXACT = [
 
 def normalize_sic(raw: Column) -> Column:
     """Trim; take 3 or 4 leading ASCII digits and left-pad to four; otherwise null."""
-    digits = F.regexp_extract(F.trim(raw), r"^([0-9]{3,4})", 1)
+    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    digits = F.regexp_extract(trimmed, r"^([0-9]{3,4})", 1)
     return F.when(raw.isNotNull() & (digits != F.lit("")), F.lpad(digits, 4, "0"))
 
 

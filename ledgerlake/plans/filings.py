@@ -13,7 +13,7 @@ from ledgerlake.functions.sic import normalize_sic as _normalize_sic
 from ledgerlake.operators import companies, filings, ingest
 from ledgerlake.sources import feed
 from ledgerlake.sources.artifacts import artifact_path
-from ledgerlake.sources.tables import append_table, read_table
+from ledgerlake.sources.tables import append_table, read_or_empty, read_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 21, 0, 0)
 
@@ -171,7 +171,7 @@ def run_ingest_filings(spark: SparkSession, root: str, target: str, manifest_pat
     appends nothing.
     """
     hits = _hits(spark, root)
-    stored = spark.read.schema(schemas.FILING_METADATA).parquet(target)
+    stored = read_or_empty(spark, target, schemas.FILING_METADATA)
     prof = companies.resolve_companies(hits, read_table(spark, root, "company_bulk"), read_table(spark, root, "company_details"))
     rows = ingest.ingest_filings(hits, stored, prof)
     counts = hits.groupBy().agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import asof, filings, prices
-from ledgerlake.sources.tables import append_table, read_table, scan_stored_tables as _scan
+from ledgerlake.sources.tables import append_table, read_or_empty, read_table, scan_stored_tables as _scan
 
 DEFAULT_AS_OF = dt.date(2026, 1, 2)
 
@@ -54,7 +54,7 @@ def run_load_prices(spark: SparkSession, root: str, target: str, as_of: dt.date
     the same ``as_of`` appends nothing because the high-water marks have moved.
     """
     universe = filings.ticker_universe(read_table(spark, root, "filing_metadata"))
-    stored = spark.read.schema(schemas.PRICE_DATA).parquet(target)
+    stored = read_or_empty(spark, target, schemas.PRICE_DATA)
     windows = prices.price_fetch_windows(universe, prices.price_high_water(stored), as_of)
     bars = prices.normalize_prices(read_table(spark, root, "price_bars"))
     rows = prices.incremental_prices(bars, windows)

@@ -12,7 +12,7 @@ from ledgerlake.operators import filings as filing_ops
 from ledgerlake.operators import prior as prior_ops
 from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import statements as st
-from ledgerlake.sources.tables import append_table, read_table, write_snapshot
+from ledgerlake.sources.tables import append_table, read_or_empty, read_table, write_snapshot
 
 DEFAULT_CREATED_AT = dt.datetime(2026, 1, 2, 0, 0, 0)
 
@@ -93,7 +93,7 @@ def run_calculate_ratios(spark: SparkSession, root: str, target: str,
     The target's existing columns are checked before writing; required columns must be
     non-null; NaN and infinity never reach the table (every ratio passes a finiteness test).
     """
-    stored = spark.read.schema(schemas.FINANCIAL_RATIOS).parquet(target).select(
+    stored = read_or_empty(spark, target, schemas.FINANCIAL_RATIOS).select(
         F.col("accession_number").alias("AccessionNumber"))
     cands = ratio_candidates(read_table(spark, root, "filing_metadata"))
     pending = cands.join(stored, "AccessionNumber", "left_anti")

@@ -119,8 +119,8 @@ FILTER_FORM_TYPES_SQL = "SELECT * FROM filing_metadata WHERE FormType IN ('10-K'
 
 NORMALIZE_SIC_SQL = """
 SELECT entry_key, sic,
-       CASE WHEN regexp_matches(trim(sic), '^[0-9]{3}')
-            THEN lpad(regexp_extract(trim(sic), '^([0-9]{3,4})', 1), 4, '0') END AS code
+       CASE WHEN regexp_matches(regexp_replace(sic, '^\s+|\s+$', '', 'g'), '^[0-9]{3}')
+            THEN lpad(regexp_extract(regexp_replace(sic, '^\s+|\s+$', '', 'g'), '^([0-9]{3,4})', 1), 4, '0') END AS code
 FROM company_bulk
 """
 

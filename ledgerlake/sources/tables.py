@@ -67,6 +67,16 @@ def scan_stored_tables(
     return df.select(*(columns or df.columns))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table read with its schema, or an empty table when nothing is stored yet."""
+    try:
+        return spark.read.schema(schemas.nullable(schema)).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schemas.nullable(schema))
+        raise
+
+
 def check_columns(df: DataFrame, target: StructType, required: list[str] | None = None) -> None:
     """Raise when ``df`` lacks a column of the target schema or a required value is null-typed away."""
     missing = [f.name for f in target.fields if f.name not in df.columns]
