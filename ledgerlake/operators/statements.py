@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.concepts import concept_group, concept_name
 from ledgerlake.functions.numbers import text_to_double
 from ledgerlake.sources import xbrl
-from ledgerlake.sources.statement_files import file_name, scan_statement_csvs, statement_folder
+from ledgerlake.sources.statement_files import csv_pairs, file_name, statement_folder
 
 SHARES = "shares_outstanding"
 
@@ -32,17 +32,18 @@ def normalize_concept_names(docs: DataFrame) -> DataFrame:
     )
 
 
-def consolidate_facts(facts: DataFrame) -> DataFrame:
-    """One fact per (accession, statement, concept) from ``explode_facts`` rows.
+def _choose(facts: DataFrame) -> DataFrame:
+    """One fact per (accession, statement, concept) by tier, recency and source order.
 
-    Tier 1: the period end equals the report's (segment ignored); tier 2: other plain
-    facts; tier 3: other segmented facts. Lowest tier wins, then for tiers 2 and 3 the
-    latest period end (undated last), then source order. The winner's text is read as a
-    number afterwards, so a non-numeric winner gives null.
+    Share-count rows (key_position -1) form tier 0 and so replace a fact group of the
+    same name.
     """
-    f = facts.withColumn("concept", concept_group(concept_name(F.col("raw_key"), F.col("key_position"))))
+    f = facts.withColumn("concept", F.when(
+        F.col("key_position") < 0, F.col("raw_key")
+    ).otherwise(concept_group(concept_name(F.col("raw_key"), F.col("key_position")))))
     tier = (
-        F.when(F.col("report_end").isNotNull() & (F.col("period_end") == F.col("report_end")), F.lit(1))
+        F.when(F.col("key_position") < 0, F.lit(0))
+        .when(F.col("report_end").isNotNull() & (F.col("period_end") == F.col("report_end")), F.lit(1))
         .when(~F.col("has_segment"), F.lit(2))
         .otherwise(F.lit(3))
     )
@@ -54,33 +55,39 @@ def consolidate_facts(facts: DataFrame) -> DataFrame:
         F.col("key_position"), F.col("position"),
     )
     best = f.groupBy("accession_number", "statement", "concept").agg(
-        F.min_by(F.struct("raw_key", "position", "value", "ticker"), key).alias("w")
+        F.min_by(F.struct("raw_key", "position", "value", "number", "ticker"), key).alias("w")
     )
     return best.select(
         "accession_number", "statement", "concept", F.col("w.raw_key").alias("raw_key"),
-        F.col("w.position").alias("position"), text_to_double(F.col("w.value")).alias("value"),
+        F.col("w.position").alias("position"),
+        F.coalesce(F.col("w.number"), text_to_double(F.col("w.value"))).alias("value"),
         F.col("w.ticker").alias("ticker"),
     )
 
 
+def consolidate_facts(facts: DataFrame) -> DataFrame:
+    """One fact per (accession, statement, concept) from ``explode_facts`` rows.
+
+    Tier 1: the period end equals the report's (segment ignored); tier 2: other plain
+    facts; tier 3: other segmented facts. Lowest tier wins, then for tiers 2 and 3 the
+    latest period end (undated last), then source order. The winner's text is read as a
+    number afterwards, so a non-numeric winner gives null. A partially aggregated
+    ``min_by`` over a sort key, so a concept's facts never need ordering in one task.
+    """
+    return _choose(facts.withColumn("number", F.lit(None).cast("double")))
+
+
 def build_statements(docs: DataFrame) -> DataFrame:
     """Long statement rows per latest valid document: chosen facts plus a share-count row per statement.
 
-    The share count comes from the document for the balance sheet and is null for the
-    other two; it replaces any fact group of the same name.
+    Each document is parsed once: facts and the three share-count rows come out of the
+    same projection, and one aggregation chooses among them. The share count is the
+    document's for the balance sheet and null for the other two; it replaces any fact
+    group of the same name.
     """
-    chosen = consolidate_facts(xbrl.explode_facts(docs)).where(F.col("concept") != F.lit(SHARES)).select(
-        "ticker", "accession_number", "statement", "concept", "value"
-    )
-    latest = xbrl.latest_documents(docs)
-    shares = latest.select(
-        "ticker", "accession_number", xbrl.share_count(F.col("doc")).alias("shares"),
-        F.explode(F.array(*[F.lit(n) for _, n in xbrl.STATEMENT_SECTIONS])).alias("statement"),
-    ).select(
-        "ticker", "accession_number", "statement", F.lit(SHARES).alias("concept"),
-        F.when(F.col("statement") == F.lit("balance"), F.col("shares")).alias("value"),
-    )
-    return chosen.unionByName(shares)
+    facts = xbrl.document_facts(xbrl.latest_documents(docs), with_shares=True).where(
+        F.col("value").isNotNull() | (F.col("key_position") < 0))
+    return _choose(facts).select("ticker", "accession_number", "statement", "concept", "value")
 
 
 def concept_coverage(statements: DataFrame) -> DataFrame:
@@ -96,22 +103,36 @@ def sanitize_numbers(long_values: DataFrame) -> DataFrame:
     return long_values.select("path", "column_name", text_to_double(F.col("value")).alias("value"))
 
 
-def filing_statement_values(filings: DataFrame, files: DataFrame) -> DataFrame:
-    """Long values of each filing's own statement files, with the file's merge rank.
+def filing_files(filings: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per statement file of a filing, whatever its content.
 
     A filing's files are exactly '{balance|income|cashflow}/{Ticker}_{AccessionNumber}.csv'.
-    The match is an equi-join on the file name, so only the matching files' rows move.
+    The join key is the accession read from the file name (after its last '_'), with the
+    whole name compared as an extra condition; keying by accession lets every later
+    per-filing aggregation reuse this partitioning instead of shuffling again.
     """
-    long = scan_statement_csvs(files).where(F.col("statement").isin(MERGE_ORDER)).select(
-        file_name(F.col("path")).alias("_name"), "path", "statement", "column_name", "value"
-    )
-    keys = filings.select(
-        F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"),
-        F.concat(F.col("Ticker"), F.lit("_"), F.col("AccessionNumber"), F.lit(".csv")).alias("_name"),
-    )
+    name = file_name(F.col("path"))
+    f = files.select(
+        "path", "body", statement_folder(F.col("path")).alias("statement"), name.alias("_name"),
+        F.regexp_extract(name, r"_([^_]*)\.csv$", 1).alias("accession_number"),
+    ).where(F.col("statement").isin(MERGE_ORDER) & F.col("_name").endswith(".csv"))
+    keys = filings.select(F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"))
     rank = F.when(F.col("statement") == "balance", 1).when(F.col("statement") == "income", 2).otherwise(3)
-    return keys.join(long, "_name").select(
-        "accession_number", "ticker", "path", "statement", rank.alias("rank"),
+    j = keys.join(f, "accession_number").where(
+        F.col("_name") == F.concat(F.col("ticker"), F.lit("_"), F.col("accession_number"), F.lit(".csv")))
+    return j.select("accession_number", "ticker", "path", "statement", rank.alias("rank"), "body")
+
+
+def filing_statement_values(filings: DataFrame, files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Long values of each filing's own statement files, with the file's merge rank.
+
+    With ``keep_empty`` a file without fields still gives one row (null name), so the
+    filing counts as having a statement file.
+    """
+    ff = filing_files(filings, files)
+    long = csv_pairs(ff, ["accession_number", "ticker", "path", "statement", "rank"], outer=keep_empty)
+    return long.select(
+        "accession_number", "ticker", "path", "statement", "rank",
         F.col("column_name").alias("name"), text_to_double(F.col("value")).alias("value"),
     )
 
@@ -120,10 +141,17 @@ def merged_values(values: DataFrame, null_overwrites: bool = False) -> DataFrame
     """One value per (filing, name): the last file in merge order wins.
 
     By default a later null does not overwrite an earlier value; with ``null_overwrites``
-    it does. Metadata names are dropped; rows with a null merged value are kept here so
-    that a filing with files but no values still has a (empty) snapshot.
+    it does. Metadata names become a null-named marker row; rows with a null merged value
+    are kept here so that a filing with files but no values still has an (empty) snapshot.
+    ``values`` arrives partitioned by accession, so this group-by adds no shuffle.
     """
-    v = values.where(~F.col("name").isin(METADATA_NAMES))
+    # Metadata names and fieldless files keep one marker row (null name) per filing, so a
+    # filing whose files hold no values still has an (empty) snapshot.
+    meta = F.col("name").isin(METADATA_NAMES)
+    v = values.select(
+        "accession_number", "ticker", "path", "rank",
+        F.when(~meta, F.col("name")).alias("name"), F.when(~meta, F.col("value")).alias("value"),
+    )
     order = F.struct("rank", "path")
     if null_overwrites:
         merged = F.max_by("value", order)
@@ -142,19 +170,15 @@ def merge_statements(filings: DataFrame, files: DataFrame, null_overwrites: bool
 def snapshots(filings: DataFrame, files: DataFrame, null_overwrites: bool = False) -> DataFrame:
     """One row per filing that has a statement file: its merged values as map<name, value>.
 
-    ``files_seen`` distinguishes a filing with files but no values (empty map) from a
-    filing with no file at all (no row).
+    A filing with files but no values has an empty map; a filing with no file has no row.
     """
-    values = filing_statement_values(filings, files)
-    seen = values.select("accession_number", "ticker").distinct()
-    merged = merged_values(values, null_overwrites).where(F.col("value").isNotNull())
-    maps = merged.groupBy("accession_number").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("facts")
-    )
-    return seen.join(maps, "accession_number", "left").select(
-        "accession_number", "ticker",
-        F.coalesce(F.col("facts"), F.create_map().cast("map<string,double>")).alias("facts"),
-    )
+    values = filing_statement_values(filings, files, keep_empty=True)
+    merged = merged_values(values, null_overwrites)
+    kept = F.when(F.col("value").isNotNull(), F.struct("name", "value"))
+    return merged.groupBy("accession_number").agg(
+        F.first("ticker").alias("ticker"),
+        F.map_from_entries(F.collect_list(kept)).alias("facts"),
+    ).select("accession_number", "ticker", "facts")
 
 
 def clean_snapshot(snaps: DataFrame) -> DataFrame:

@@ -23,12 +23,17 @@ RESOLVED_COLUMNS = [
 ]
 
 
-def _inputs(spark: SparkSession, root: str):
-    f = filing_ops.canonical_filings(read_table(spark, root, "filing_metadata"))
+def _inputs(spark: SparkSession, root: str, f=None):
+    """Canonical filings, merged statement values and the accessions that have statement files.
+
+    The canonical filings are built once and shared by every branch of a job, so the
+    stored filing table is de-duplicated once and its exchange is reused.
+    """
+    f = f if f is not None else filing_ops.canonical_filings(read_table(spark, root, "filing_metadata"))
     files = read_table(spark, root, "statement_files")
-    values = st.filing_statement_values(f, files)
-    merged = st.merged_values(values).where(F.col("value").isNotNull())
-    has_files = values.select("accession_number").distinct()
+    merged_all = st.merged_values(st.filing_statement_values(f, files, keep_empty=True))
+    merged = merged_all.where(F.col("value").isNotNull())
+    has_files = merged_all.select("accession_number").distinct()
     return f, merged, has_files
 
 
@@ -62,28 +67,29 @@ eps_change = _one_ratio("eps_change")
 revenue_growth = _one_ratio("revenue_growth")
 
 
-def ratio_candidates(metadata: DataFrame) -> DataFrame:
+def ratio_candidates(canonical: DataFrame) -> DataFrame:
     """Canonical filings that carry both a report date and a filed date."""
-    f = filing_ops.canonical_filings(metadata)
-    return f.where(F.col("ReportEndDate").isNotNull() & F.col("FiledDate").isNotNull())
+    return canonical.where(F.col("ReportEndDate").isNotNull() & F.col("FiledDate").isNotNull())
 
 
-def _ratios_for(spark: SparkSession, root: str, pending: DataFrame, created_at: dt.datetime) -> DataFrame:
+def _ratios_for(spark: SparkSession, root: str, stored: DataFrame | None, created_at: dt.datetime) -> DataFrame:
+    """Ratio rows for canonical filings, skipping accessions in ``stored`` when given."""
     f, merged, has_files = _inputs(spark, root)
+    pending = ratio_candidates(f)
+    if stored is not None:
+        pending = pending.join(stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti")
     priors = prior_ops.prior_filing(f)
     return ro.financial_ratios(pending, priors, merged, has_files, read_table(spark, root, "price_data"), created_at)
 
 
 def calculate_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT) -> DataFrame:
     """Ratio rows for every filing without a stored ratio row (the rows an incremental run appends)."""
-    stored = read_table(spark, root, "financial_ratios").select(F.col("accession_number").alias("AccessionNumber"))
-    pending = ratio_candidates(read_table(spark, root, "filing_metadata")).join(stored, "AccessionNumber", "left_anti")
-    return _ratios_for(spark, root, pending, created_at)
+    return _ratios_for(spark, root, read_table(spark, root, "financial_ratios"), created_at)
 
 
 def recompute_all_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT) -> DataFrame:
     """Ratio rows for every stored filing, as a full rebuild of the ratio table."""
-    return _ratios_for(spark, root, ratio_candidates(read_table(spark, root, "filing_metadata")), created_at)
+    return _ratios_for(spark, root, None, created_at)
 
 
 def run_calculate_ratios(spark: SparkSession, root: str, target: str,
@@ -93,14 +99,11 @@ def run_calculate_ratios(spark: SparkSession, root: str, target: str,
     The target's existing columns are checked before writing; required columns must be
     non-null; NaN and infinity never reach the table (every ratio passes a finiteness test).
     """
-    stored = read_or_empty(spark, target, schemas.FINANCIAL_RATIOS).select(
-        F.col("accession_number").alias("AccessionNumber"))
-    cands = ratio_candidates(read_table(spark, root, "filing_metadata"))
-    pending = cands.join(stored, "AccessionNumber", "left_anti")
-    f, merged, has_files = _inputs(spark, root)
-    priors = prior_ops.prior_filing(f)
-    rows = ro.financial_ratios(pending, priors, merged, has_files, read_table(spark, root, "price_data"), created_at)
-    n_pending = pending.count()
+    stored = read_or_empty(spark, target, schemas.FINANCIAL_RATIOS)
+    rows = _ratios_for(spark, root, stored, created_at)
+    f = filing_ops.canonical_filings(read_table(spark, root, "filing_metadata"))
+    n_pending = ratio_candidates(f).join(
+        stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti").count()
     append_table(spark, rows, target, schemas.FINANCIAL_RATIOS, schemas.RATIO_REQUIRED)
     written = spark.read.parquet(target).where(F.col("created_at") == F.lit(created_at)).count()
     return {"pending": n_pending, "processed": written, "skipped_all_null": n_pending - written, "failed": 0}

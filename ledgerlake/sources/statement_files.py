@@ -32,25 +32,32 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def csv_pairs(files: DataFrame, keep: list[str], outer: bool = False) -> DataFrame:
+    """Pair each file's header fields with its first data row, keeping the ``keep`` columns.
+
+    One row per header field: ``column_name`` and ``value`` ('' becomes null). A file with
+    only a header gives null values. An empty body gives no row, or, with ``outer``, one
+    row with null ``column_name`` so the file itself is still seen.
+    """
+    lines = files.select(*keep, F.split(F.regexp_replace("body", r"\r\n", "\n"), "\n").alias("_lines"))
+    has_header = F.length(F.col("_lines")[0]) > 0
+    paired = lines.select(
+        *keep,
+        F.when(has_header, csv_fields(F.col("_lines")[0])).alias("_header"),
+        csv_fields(F.try_element_at("_lines", F.lit(2))).alias("_values"),
+    )
+    explode = F.posexplode_outer if outer else F.posexplode
+    out = paired.select(*keep, explode("_header").alias("_i", "column_name"), "_values")
+    v = F.try_element_at("_values", F.col("_i") + 1)
+    return out.select(*keep, "column_name", F.when(v != F.lit(""), v).alias("value"))
+
+
 def scan_statement_csvs(files: DataFrame) -> DataFrame:
     """Long (path, statement, column_name, value) rows, one per header field of each '.csv' object.
 
     Values are paired with header fields of the same file only; '' becomes null; a file
     holding only a header gives null values; an empty body gives no row.
     """
-    lines = files.where(F.col("path").endswith(".csv")).select(
-        "path",
-        F.split(F.regexp_replace("body", r"\r\n", "\n"), "\n").alias("lines"),
-    )
-    paired = lines.where(F.length(F.col("lines")[0]) > 0).select(
-        "path",
-        statement_folder(F.col("path")).alias("statement"),
-        csv_fields(F.col("lines")[0]).alias("header"),
-        csv_fields(F.try_element_at("lines", F.lit(2))).alias("values"),
-    )
-    return paired.select(
-        "path", "statement", F.posexplode("header").alias("i", "column_name"), "values"
-    ).select(
-        "path", "statement", "column_name",
-        F.when(F.try_element_at("values", F.col("i") + 1) != F.lit(""), F.try_element_at("values", F.col("i") + 1)).alias("value"),
-    )
+    csvs = files.where(F.col("path").endswith(".csv")).select(
+        "path", statement_folder(F.col("path")).alias("statement"), "body")
+    return csv_pairs(csvs, ["path", "statement"])

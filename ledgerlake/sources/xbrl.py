@@ -66,11 +66,17 @@ def with_documents(docs: DataFrame) -> DataFrame:
 def latest_documents(docs: DataFrame) -> DataFrame:
     """Per cleaned accession the latest-fetched document, parsed; invalid bodies give no row.
 
-    The choice is a grouped ``max_by``, so partial aggregation runs before the shuffle.
+    The documents are hash-partitioned by accession once; choosing the latest fetch and
+    parsing it then run inside those partitions.
     """
     keyed = docs.select(
         clean_accession(F.col("accession_number")).alias("accession_number"), "ticker", "fetched_at", "body"
     )
+    # Parsing is CPU-heavy per byte, so the parse stage gets the session's full shuffle
+    # width instead of the few partitions that byte-based coalescing would leave; the
+    # group-by below reuses this partitioning.
+    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = keyed.repartition(width, "accession_number")
     latest = keyed.groupBy("accession_number").agg(
         F.max_by(F.struct("ticker", "fetched_at", "body"), F.struct("fetched_at", "ticker", "body")).alias("d")
     ).select("accession_number", "d.ticker", "d.fetched_at", "d.body")
@@ -127,6 +133,58 @@ def statement_keys(latest: DataFrame) -> DataFrame:
     )
 
 
+SHARES_KEY = "shares_outstanding"
+
+
+def document_facts(latest: DataFrame, with_shares: bool = False) -> DataFrame:
+    """Fact rows of parsed latest documents: two generators over each parsed document.
+
+    With ``with_shares`` each statement also gets one share-count row (raw_key
+    'shares_outstanding', key_position -1, ``number`` set on the balance sheet only),
+    appended as a marker entry to the statement's keys, so facts and share counts come
+    from a single parse of each document.
+    """
+    marker = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))
+    stacked = latest.select(
+        "accession_number", "ticker", cover_period_end(F.col("doc")).alias("report_end"),
+        (share_count(F.col("doc")) if with_shares else F.lit(None).cast("double")).alias("_shares"),
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("statement"), statement_entries(F.col("doc")[sec]).alias("entries"))
+            for sec, name in STATEMENT_SECTIONS
+        ])).alias("s"),
+    )
+    entries = F.coalesce(F.map_entries("s.entries"), F.array().cast("array<struct<key:string,value:variant>>"))
+    if with_shares:
+        entries = F.concat(entries, F.array(marker))
+    keyed = stacked.select(
+        "accession_number", "ticker", "report_end", "_shares", F.col("s.statement").alias("statement"),
+        F.posexplode(entries).alias("key_position", "e"),
+    )
+    share_row = F.col("e.key").isNull()
+    lst = as_list(F.col("e.value"))
+    items = (
+        F.when(share_row, F.array(F.lit(None).cast("variant")))
+        .otherwise(F.coalesce(lst, F.when(as_object(F.col("e.value")).isNotNull(), F.array(F.col("e.value")))))
+    )
+    rows = keyed.select(
+        "accession_number", "ticker", "report_end", "_shares", "statement", "key_position",
+        F.col("e.key").alias("raw_key"), lst.isNull().alias("single"),
+        F.posexplode(items).alias("position", "item"),
+    )
+    share = F.col("raw_key").isNull()
+    return rows.select(
+        "accession_number", "ticker", "statement",
+        F.coalesce(F.col("raw_key"), F.lit(SHARES_KEY)).alias("raw_key"),
+        F.when(share, F.lit(-1)).otherwise(F.col("key_position")).cast("int").alias("key_position"),
+        F.col("position").cast("int").alias("position"),
+        F.try_variant_get(F.col("item"), "$.value", "string").alias("value"),
+        F.when(~F.col("single") & ~share, date_text(F.try_variant_get(F.col("item"), "$.period.endDate", "string"))).alias("period_end"),
+        (~F.col("single") & ~share & F.try_variant_get(F.col("item"), "$.segment.dimension", "string").isNotNull()).alias("has_segment"),
+        "report_end",
+        F.when(share & (F.col("statement") == F.lit("balance")), F.col("_shares")).alias("number"),
+    )
+
+
 def explode_facts(docs: DataFrame) -> DataFrame:
     """One row per fact of the latest valid document of each accession.
 
@@ -135,27 +193,7 @@ def explode_facts(docs: DataFrame) -> DataFrame:
     dropped. Only ``period.endDate`` dates a fact, and only an object ``segment`` with a
     non-null ``dimension`` marks it segmented.
     """
-    keys = statement_keys(latest_documents(docs))
-    lst = as_list(F.col("node"))
-    obj_item = F.when(as_object(F.col("node")).isNotNull(), F.array(F.col("node")))
-    items = keys.select(
-        "accession_number", "ticker", "statement", "raw_key", "key_position",
-        cover_period_end(F.col("doc")).alias("report_end"),
-        lst.isNull().alias("single"),
-        F.posexplode(F.coalesce(lst, obj_item)).alias("position", "item"),
-    )
-    value = F.try_variant_get(F.col("item"), "$.value", "string")
-    dated = F.when(~F.col("single"), date_text(F.try_variant_get(F.col("item"), "$.period.endDate", "string")))
-    segmented = (~F.col("single")) & F.try_variant_get(F.col("item"), "$.segment.dimension", "string").isNotNull()
-    return items.select(
-        "accession_number", "ticker", "statement", "raw_key",
-        F.col("key_position").cast("int").alias("key_position"),
-        F.col("position").cast("int").alias("position"),
-        value.alias("value"),
-        dated.alias("period_end"),
-        segmented.alias("has_segment"),
-        "report_end",
-    ).where(F.col("value").isNotNull())
+    return document_facts(latest_documents(docs)).where(F.col("value").isNotNull()).drop("number")
 
 
 def _share_candidate(v: Column) -> tuple[Column, Column]:
@@ -206,46 +244,73 @@ def extract_shares(docs: DataFrame) -> DataFrame:
     return latest_documents(docs).select("accession_number", share_count(F.col("doc")).alias("shares"))
 
 
-def _leaf_value(node: Column) -> Column:
-    return F.when(F.is_variant_null(node), F.lit(None).cast("string")).otherwise(F.try_variant_get(node, "$", "string"))
+FLAT = "accession_number string, path string, value string"
+
+
+class _Raw(str):
+    """A JSON number kept as the text it was written with."""
+
+
+def _compact(v) -> str:
+    if isinstance(v, _Raw):
+        return str(v)
+    if isinstance(v, list):
+        return "[" + ",".join(_compact(x) for x in v) + "]"
+    if isinstance(v, dict):
+        import json
+
+        return "{" + ",".join(json.dumps(k) + ":" + _compact(x) for k, x in v.items()) + "}"
+    import json
+
+    return json.dumps(v)
 
 
-def flatten_documents(docs: DataFrame, max_depth: int = 16) -> DataFrame:
+def _leaves(node, path, out):
+    if isinstance(node, dict):
+        for k, v in node.items():
+            _leaves(v, k if path is None else f"{path}.{k}", out)
+    elif isinstance(node, list):
+        for i, v in enumerate(node):
+            p = str(i) if path is None else f"{path}.{i}"
+            if isinstance(v, list) and v:
+                out.append((p, _compact(v)))
+            elif isinstance(v, list):
+                continue
+            else:
+                _leaves(v, p, out)
+    elif node is None:
+        out.append((path, None))
+    elif isinstance(node, bool):
+        out.append((path, "true" if node else "false"))
+    else:
+        out.append((path, str(node)))
+
+
+def flatten_documents(docs: DataFrame) -> DataFrame:
     """Leaf rows (accession, dotted path, value) of each latest valid document.
 
     Object keys and 0-based list indices are joined with '.'; empty containers give no
-    row; a list directly inside a list is one leaf holding its compact JSON. The tree is
-    unrolled level by level inside one plan (no driver loop); a document nested deeper
-    than ``max_depth`` fails the job instead of being cut.
+    row; a list directly inside a list is one leaf holding its compact JSON; numbers keep
+    the text they were written with. Nesting depth is unbounded, which the built-in
+    generators cannot express without a fixed cap, so each document is walked by a small
+    recursive helper inside ``mapInPandas``; Spark still partitions the documents.
     """
-    latest = latest_documents(docs)
-    rows = latest.select(
-        "accession_number",
-        F.lit(None).cast("string").alias("path"),
-        F.parse_json(F.col("body")).alias("node"),
-        F.lit(False).alias("done"),
-    )
-    for _ in range(max_depth):
-        obj = as_object(F.col("node"))
-        lst = as_list(F.col("node"))
-        from_obj = F.transform(F.map_entries(obj), lambda e: F.struct(
-            F.concat_ws(".", F.col("path"), e["key"]).alias("path"), e["value"].alias("node"), F.lit(False).alias("done")))
-        from_lst = F.transform(lst, lambda x, i: F.struct(
-            F.concat_ws(".", F.col("path"), i.cast("string")).alias("path"), x.alias("node"),
-            as_list(x).isNotNull().alias("done")))
-        self_leaf = F.array(F.struct(F.col("path"), F.col("node"), F.lit(True).alias("done")))
-        nxt = (
-            F.when(F.col("done"), F.array(F.struct("path", "node", "done")))
-            .when(obj.isNotNull(), from_obj)
-            .when(lst.isNotNull(), from_lst)
-            .otherwise(self_leaf)
-        )
-        rows = rows.select("accession_number", F.explode(nxt).alias("r")).select(
-            "accession_number", "r.path", "r.node", "r.done"
-        )
-    return rows.select(
-        "accession_number", "path",
-        F.when(F.col("done"), _leaf_value(F.col("node"))).otherwise(
-            F.raise_error(F.lit(f"document nested deeper than {max_depth} levels"))
-        ).alias("value"),
-    )
+    latest = latest_documents(docs).select("accession_number", "body")
+
+    def run(batches):
+        import json
+
+        import pandas as pd
+
+        for pdf in batches:
+            accs, paths, vals = [], [], []
+            for acc, body in zip(pdf["accession_number"], pdf["body"]):
+                out = []
+                _leaves(json.loads(body, parse_float=_Raw, parse_int=_Raw), None, out)
+                for p, v in out:
+                    accs.append(acc)
+                    paths.append(p)
+                    vals.append(v)
+            yield pd.DataFrame({"accession_number": accs, "path": paths, "value": vals})
+
+    return latest.mapInPandas(run, FLAT)

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
-
 from ledgerlake.operators import statements as st
 from ledgerlake.sources import xbrl
 
@@ -120,7 +118,11 @@ def test_flatten(spark):
         ("a.b.0", "1"), ("a.b.1", "[2,3]"), ("a.b.2.c", None), ("g.h", "x")])
 
 
-def test_flatten_refuses_to_cut_deep_documents(spark):
-    body = {"a": {"b": {"c": {"d": 1}}}}
-    with pytest.raises(Exception):
-        xbrl.flatten_documents(docs(spark, [("A1", json.dumps(body))]), max_depth=2).collect()
+def test_flatten_any_depth_and_numbers_as_written(spark):
+    deep = 1
+    for i in range(40):
+        deep = {f"k{i}": deep}
+    body = '{"deep": %s, "n": [1.50, 2e3, -0, [1.0, {"z": 2}]], "t": true}' % json.dumps(deep)
+    rows = {r["path"]: r["value"] for r in xbrl.flatten_documents(docs(spark, [("A1", body)])).collect()}
+    assert rows["deep." + ".".join(f"k{i}" for i in reversed(range(40)))] == "1"
+    assert (rows["n.0"], rows["n.1"], rows["n.2"], rows["n.3"], rows["t"]) == ("1.50", "2e3", "-0", '[1.0,{"z":2}]', "true")
