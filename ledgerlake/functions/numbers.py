@@ -20,14 +20,14 @@ def finite_or_null(c: Column) -> Column:
 
 def text_to_double(text: Column) -> Column:
     """Decimal text to a finite double; anything else (NaN, inf, n/a, '', '1,234') is null."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     parsed = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
     return finite_or_null(parsed)
 
 
 def text_to_long(text: Column) -> Column:
     """Whole-number text to a long; fractions, words and overflow give null."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(t.rlike(WHOLE_TEXT), t.try_cast("long"))
 
 

@@ -18,14 +18,19 @@ from ledgerlake.functions.dates import utc_date
 DEFAULT_TOLERANCE_DAYS = 7
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
+def daily_closes(prices: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per (ticker, UTC day): the latest timestamp, then the highest adj_close (nulls lowest).
 
-    ``w`` holds (date, adj_close) of the winning row; a null close stays null.
+    ``w`` holds (date, adj_close) of the winning row; a null close stays null. With
+    ``wanted`` (distinct ticker, day pairs) prices are first semi-joined to those days, so
+    an incremental run reduces only the days it needs; AQE broadcasts a small ``wanted``
+    and the filter then runs map-side with no shuffle of the price table.
     """
     p = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(
         "ticker", utc_date(F.col("date")).alias("day"), "date", "adj_close"
     )
+    if wanted is not None:
+        p = p.join(wanted, ["ticker", "day"], "left_semi")
     return p.groupBy("ticker", "day").agg(F.max(F.struct("date", "adj_close")).alias("w"))
 
 
@@ -54,7 +59,9 @@ def attach_asof_prices(
         *key_cols, "_ticker", F.col("_p.kind").alias("_kind"),
         F.explode_outer(F.sequence(F.date_sub(F.col("_p.probe"), tolerance_days), F.col("_p.probe"))).alias("_day"),
     )
-    daily = daily_closes(prices).select(
+    wanted = exploded.where(F.col("_day").isNotNull()).select(
+        F.col("_ticker").alias("ticker"), F.col("_day").alias("day")).distinct()
+    daily = daily_closes(prices, wanted).select(
         F.col("ticker").alias("_ticker"), F.col("day").alias("_day"), F.col("w").alias("_w")
     )
     joined = exploded.join(daily, ["_ticker", "_day"], "left")

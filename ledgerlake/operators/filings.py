@@ -14,6 +14,11 @@ from ledgerlake.schemas import FILING_COLUMNS
 DEFAULT_FORMS = ["10-K", "10-Q"]
 
 
+def as_utc(instant: dt.datetime) -> dt.datetime:
+    """An aware datetime; a naive one is read as UTC (never as the driver's local time)."""
+    return instant.replace(tzinfo=dt.timezone.utc) if instant.tzinfo is None else instant
+
+
 def _latest_then_lowest_ticker(filed: Column, ticker: Column, rest: list[Column]) -> Column:
     """Sort key whose minimum is the latest filed date (nulls last), then the lowest ticker (nulls last)."""
     return F.struct(
@@ -67,15 +72,14 @@ def filter_recent_filings(
 ) -> DataFrame:
     """Feed hits of the wanted forms filed in [as_of - hours, as_of], optionally for listed tickers.
 
-    ``hits`` is the output of ``scan_filing_feed``. An unparseable filedAt fails the job,
-    as the contract of a search window requires a readable instant.
+    ``hits`` is the output of ``scan_filing_feed``. A filedAt that cannot be read as an
+    instant never passes; a naive ``as_of`` is taken as UTC.
     """
     forms = DEFAULT_FORMS if forms is None else forms
-    filed = iso_instant(F.col("filedAt"))
-    checked = F.when(filed.isNull(), F.raise_error(F.concat(F.lit("unparseable filedAt: "), F.coalesce(F.col("filedAt"), F.lit("null"))))).otherwise(filed)
+    as_of = as_utc(as_of)
     end = F.lit(as_of).cast("timestamp")
     start = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp")
-    out = hits.withColumn("filed_at", checked).where(
+    out = hits.withColumn("filed_at", iso_instant(F.col("filedAt"))).where(
         F.col("filed_at").between(start, end) & F.col("formType").isin(forms)
     )
     if tickers is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.keys import is_blank
 from ledgerlake.functions.numbers import finite_or_null, is_finite, safe_divide, text_to_double
 from ledgerlake.operators.asof import attach_asof_prices
+from ledgerlake.operators.filings import as_utc
 from ledgerlake.schemas import ALL_RATIOS, STATEMENT_RATIOS
 
 # Formula inputs and the merged statement names they are read from, first name first;
@@ -154,7 +155,7 @@ def financial_ratios(pending: DataFrame, priors: DataFrame, merged: DataFrame, h
         safe_divide(F.col("p20_price"), F.col("p50_price")).alias("price_trend_ratio"),
         F.when(gcs, finite_or_null(F.col("shares"))).alias("shares_outstanding"),
         F.when(gcs, F.lit("gcs")).otherwise(F.lit("none")).alias("data_source"),
-        F.lit(created_at).cast("timestamp").alias("created_at"),
+        F.lit(as_utc(created_at)).cast("timestamp").alias("created_at"),
     )
     return out.where(any_ratio_present())
 
@@ -203,9 +204,11 @@ def parse_ratio_responses(responses: DataFrame) -> DataFrame:
 def ratio_history(ratios: DataFrame) -> DataFrame:
     """Each ticker's statement-based ratio rows in report order, with changes since the previous row.
 
-    Rows are first reduced to one per accession (partially aggregated). The ordered pass
-    then runs per ticker over one row per filing, whose count per ticker grows with the
-    calendar (a few filings a year), not with the volume of prices or documents.
+    No window spans a whole ticker. Rows are reduced to one per accession, then ranked
+    within (ticker, report date) groups; a per-date summary (row count and last row) is
+    ordered per ticker, a set bounded by the calendar; each row's sequence number is its
+    date's offset plus its rank, and its predecessor is the previous row of its own date
+    or the last row of the previous date.
     """
     from pyspark.sql import Window
 
@@ -214,11 +217,21 @@ def ratio_history(ratios: DataFrame) -> DataFrame:
         F.max_by(F.struct("ticker", "report_end_date", "roe", "gross_margin", "debt_to_equity"),
                  F.struct("created_at", F.col("roe").isNotNull(), "roe", "ticker")).alias("r")
     ).select("accession_number", "r.*")
-    w = Window.partitionBy("ticker").orderBy("report_end_date", "accession_number")
-    prev = F.lag(F.struct("accession_number", "roe", "gross_margin", "debt_to_equity")).over(w)
-    h = one.select("*", F.row_number().over(w).alias("seq"), prev.alias("prev"))
+    row = F.struct("accession_number", "roe", "gross_margin", "debt_to_equity")
+    w_in = Window.partitionBy("ticker", "report_end_date").orderBy("accession_number")
+    within = one.select("*", F.row_number().over(w_in).alias("_rank"), F.lag(row).over(w_in).alias("_prev_in"))
+    per_date = one.groupBy("ticker", "report_end_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by(row, F.col("accession_number")).alias("_last"))
+    w_d = Window.partitionBy("ticker").orderBy("report_end_date")
+    dates = per_date.select(
+        "ticker", "report_end_date",
+        F.coalesce(F.sum("_n").over(w_d.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(w_d).alias("_prev_date"),
+    )
+    h = within.join(dates, ["ticker", "report_end_date"]).withColumn(
+        "prev", F.when(F.col("_rank") == 1, F.col("_prev_date")).otherwise(F.col("_prev_in")))
     return h.select(
-        "ticker", "accession_number", "report_end_date", F.col("seq").cast("int").alias("seq"),
+        "ticker", "accession_number", "report_end_date", (F.col("_offset") + F.col("_rank")).cast("int").alias("seq"),
         F.col("prev.accession_number").alias("prev_accession_number"),
         (F.col("roe") - F.col("prev.roe")).alias("roe_change"),
         (F.col("gross_margin") - F.col("prev.gross_margin")).alias("gross_margin_change"),

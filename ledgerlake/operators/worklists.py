@@ -36,7 +36,8 @@ def pending_reports(metadata: DataFrame, pdfs: DataFrame, reports: DataFrame) ->
     """PDFs without a filing report, and 10-K/10-Q filings without a (non-error) news report."""
     t, a, ok = pdf_keys(F.col("path"))
     pdf_keys_df = pdfs.where(ok).select(t.alias("ticker"), a.alias("accession_number")).distinct()
-    analysis = reports.where(F.col("path").contains("/filing-analysis/")).select(object_name(F.col("path")).alias("_name"))
+    analysis = reports.select(F.regexp_extract("path", r"/filing-analysis/([^/]+)$", 1).alias("_name")).where(
+        F.col("_name") != F.lit(""))
     filing_todo = pdf_keys_df.join(
         analysis,
         F.concat(F.col("ticker"), F.lit("_"), F.col("accession_number"), F.lit(".txt")) == F.col("_name"),

@@ -15,7 +15,7 @@ from ledgerlake.sources import feed
 from ledgerlake.sources.artifacts import artifact_path
 from ledgerlake.sources.tables import append_table, read_or_empty, read_table
 
-DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 21, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 21, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _hits(spark, root):

@@ -14,7 +14,7 @@ from ledgerlake.operators import ratios as ro
 from ledgerlake.operators import statements as st
 from ledgerlake.sources.tables import append_table, read_or_empty, read_table, write_snapshot
 
-DEFAULT_CREATED_AT = dt.datetime(2026, 1, 2, 0, 0, 0)
+DEFAULT_CREATED_AT = dt.datetime(2026, 1, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 RESOLVED_COLUMNS = [
     "accession_number", "ticker", "revenue", "cost_of_revenue", "operating_income", "net_income", "inventory",
@@ -105,7 +105,7 @@ def run_calculate_ratios(spark: SparkSession, root: str, target: str,
     n_pending = ratio_candidates(f).join(
         stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti").count()
     append_table(spark, rows, target, schemas.FINANCIAL_RATIOS, schemas.RATIO_REQUIRED)
-    written = spark.read.parquet(target).where(F.col("created_at") == F.lit(created_at)).count()
+    written = spark.read.parquet(target).where(F.col("created_at") == F.lit(filing_ops.as_utc(created_at))).count()
     return {"pending": n_pending, "processed": written, "skipped_all_null": n_pending - written, "failed": 0}
 
 

@@ -53,7 +53,7 @@ def csv_keys(path: Column) -> tuple[Column, Column, Column]:
 def parse_artifact_paths(pdfs: DataFrame, statements: DataFrame, reports: DataFrame) -> DataFrame:
     """Ticker and accession recovered from every stored object name, with a parse status."""
     parts = []
-    for df, kind, fn in ((pdfs, "pdf", pdf_keys), (statements, "statement", csv_keys), (reports, "report", txt_keys)):
+    for df, kind, fn in ((pdfs, "pdf", pdf_keys), (statements, "csv", csv_keys), (reports, "txt", txt_keys)):
         t, a, ok = fn(F.col("path"))
         parts.append(df.select(
             "path", F.lit(kind).alias("kind"), t.alias("ticker"), a.alias("accession_number"),
