@@ -193,3 +193,77 @@ def share_count(doc):
             v = c["value"]
             return number(str(v)) if isinstance(v, str) else None
     return None
+
+
+FILING_HEADERS = ["Key Metrics & Trends", "Strengths & Risks", "Performance Snapshot", "Investment Signals",
+                  "Guidance & Catalysts"]
+NEWS_HEADERS = ["Headline Summary Date Range", "Key News Events", "Sentiment Analysis", "90-Day Outlook",
+                "Growth Catalysts", "Potential Challenges"]
+
+
+def sections(body, headers):
+    """header -> list of lines after the header line, up to the next header line (first occurrence)."""
+    out, current = {}, None
+    for line in body.split("\n"):
+        hit = [h for h in headers if f"**{h}**" in line]
+        if hit:
+            current = hit[0] if hit[0] not in out else None
+            if current:
+                out[current] = []
+            continue
+        if current:
+            out[current].append(line)
+    return out
+
+
+def bullets(lines):
+    return [m.group(1).strip() for m in (re.match(r"^[ \t]*\* (.*)$", ln.rstrip("\r")) for ln in lines) if m]
+
+
+def first_match(body, pattern, group=1):
+    m = re.search(pattern, body, re.M)
+    return m.group(group).strip() if m else None
+
+
+def parse_filing_report(body):
+    s = sections(body, FILING_HEADERS)
+    metrics = []
+    for b in bullets(s.get(FILING_HEADERS[0], [])):
+        name, sep, rest = b.partition(":")
+        parts = rest.split(";") if sep else []
+        metrics.append((name.strip(), *[(parts[i].strip() if i < len(parts) else None) for i in range(3)]))
+
+    def ld(lines):
+        out = []
+        for b in bullets(lines):
+            label, sep, detail = b.partition(":")
+            out.append((label.strip(), detail.strip() if sep else None))
+        return out
+
+    st = re.search(r"^.*?Sentiment:\s*([^;\n]*?)\s*;\s*Tone:\s*(.*?)\s*$", body, re.M)
+    oc = re.search(r"^.*?Outlook:\s*([^;\n]*?)\s*;\s*Catalyst:\s*(.*?)\s*$", body, re.M)
+    return dict(metrics=metrics, strengths_risks=ld(s.get(FILING_HEADERS[1], [])),
+                sentiment=st.group(1) if st else None, tone=st.group(2) if st else None,
+                signals=ld(s.get(FILING_HEADERS[3], [])), guidance=first_match(body, r"Guidance:\s*(.*?)\s*$"),
+                outlook=oc.group(1) if oc else None, catalyst=oc.group(2) if oc else None)
+
+
+EVENT = re.compile(r"^(\d{4}-\d{2}-\d{2}):\s*(.*?)\s*;\s*Directional Impact:\s*(.*?)\s*$")
+
+
+def parse_news_report(body):
+    rng = re.search(r"Headline Summary Date Range\*\*:\s*(\d{4}-\d{2}-\d{2})\s+to\s+(\d{4}-\d{2}-\d{2})", body)
+    if not rng:
+        return dict(parsed=False, start_date=None, end_date=None, no_news=None, events=[], sentiment=None,
+                    drivers=[], outlook=None, catalysts=[], challenges=[])
+    s = sections(body, NEWS_HEADERS)
+    events = [EVENT.match(b) for b in bullets(s.get(NEWS_HEADERS[1], []))]
+    events = [(dt.date.fromisoformat(m.group(1)), m.group(2), m.group(3)) for m in events if m][:3]
+    drivers = first_match(body, r"Drivers:\s*(.*?)\s*$")
+    outl = bullets(s.get(NEWS_HEADERS[3], []))
+    return dict(parsed=True, start_date=dt.date.fromisoformat(rng.group(1)), end_date=dt.date.fromisoformat(rng.group(2)),
+                no_news="No significant news found in the specified date range." in body, events=events,
+                sentiment=first_match(body, r"^[ \t]*(?:\* )?Sentiment:\s*(.*?)\s*$"),
+                drivers=[d.strip() for d in drivers.split(",") if d.strip()] if drivers is not None else [],
+                outlook=outl[0] if outl else None, catalysts=bullets(s.get(NEWS_HEADERS[4], []))[:2],
+                challenges=bullets(s.get(NEWS_HEADERS[5], []))[:2])

@@ -119,3 +119,51 @@ def test_recompute_all_ratios(spark, data_dir, scale):
         for k, v in w.items():
             g = got[a][k]
             assert (g is None and v is None) or (g == v) or (g is not None and v is not None and math.isclose(g, v, rel_tol=1e-9)), (a, k, g, v)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_report_parsing(spark, data_dir, scale):
+    from ledgerlake.plans import documents as doc_jobs
+
+    root = os.path.join(data_dir, scale)
+    reports = table(root, "report_files")
+    want_f = {r["path"]: brute.parse_filing_report(r["body"]) for r in reports if "/filing-analysis/" in r["path"]}
+    for r in doc_jobs.parse_filing_reports(spark, root).collect():
+        w = want_f.pop(r["path"])
+        got = dict(metrics=[tuple(m) for m in r["metrics"]], strengths_risks=[tuple(x) for x in r["strengths_risks"]],
+                   sentiment=r["sentiment"], tone=r["tone"], signals=[tuple(x) for x in r["signals"]],
+                   guidance=r["guidance"], outlook=r["outlook"], catalyst=r["catalyst"])
+        assert got == w, r["path"]
+    assert not want_f
+    want_n = {r["path"]: brute.parse_news_report(r["body"]) for r in reports
+              if "/headline-assessment/" in r["path"] and r["path"].lower().endswith(".txt")}
+    for r in doc_jobs.parse_headline_reports(spark, root).collect():
+        w = want_n.pop(r["path"])
+        got = r.asDict(recursive=True)
+        got.pop("path")
+        got["events"] = [(e["date"], e["event"], e["impact"]) for e in got["events"]]
+        assert got == w, r["path"]
+    assert not want_n
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_explode_facts_and_names(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    docs = brute.latest_docs([(r["accession_number"], r["ticker"], r["fetched_at"], r["body"]) for r in table(root, "xbrl_docs")])
+    want = sorted((a, f["statement"], f["raw_key"], f["key_position"], f["position"], f["value"], f["period_end"],
+                   f["has_segment"], f["report_end"]) for a, (t, d) in docs.items() for f in brute.facts(d))
+    got = sorted(tuple(r[c] for c in ("accession_number", "statement", "raw_key", "key_position", "position", "value",
+                                      "period_end", "has_segment", "report_end"))
+                 for r in statement_jobs.explode_facts(spark, root).collect())
+    assert got == want
+    names = {(r["accession_number"], r["statement"], r["raw_key"]): (r["name"], r["concept"])
+             for r in statement_jobs.normalize_concept_names(spark, root).collect()}
+    for a, (t, d) in docs.items():
+        for sec, stmt in brute.SECTIONS:
+            s = d.get(sec)
+            s = (s[0] if s else None) if isinstance(s, list) else s
+            if isinstance(s, dict):
+                for kp, k in enumerate(s):
+                    n = brute.concept_name(k, kp)
+                    assert names.pop((a, stmt, k)) == (n, n.split("_")[0])
+    assert not names
