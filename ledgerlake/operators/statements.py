@@ -118,8 +118,12 @@ def filing_files(filings: DataFrame, files: DataFrame) -> DataFrame:
     ).where(F.col("statement").isin(MERGE_ORDER) & F.col("_name").endswith(".csv"))
     keys = filings.select(F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"))
     rank = F.when(F.col("statement") == "balance", 1).when(F.col("statement") == "income", 2).otherwise(3)
-    j = keys.join(f, "accession_number").where(
-        F.col("_name") == F.concat(F.col("ticker"), F.lit("_"), F.col("accession_number"), F.lit(".csv")))
+    # The exact-name test mixes columns of both sides (the file name and the filing's
+    # ticker), so Catalyst keeps it as a join condition instead of promoting it to a
+    # join key, and the join stays partitioned by accession alone.
+    exact = F.col("_name").startswith(F.col("ticker")) & (
+        F.expr("substring(_name, length(ticker) + 1)") == F.concat(F.lit("_"), F.col("accession_number"), F.lit(".csv")))
+    j = keys.join(f, "accession_number").where(exact)
     return j.select("accession_number", "ticker", "path", "statement", rank.alias("rank"), "body")
 
 

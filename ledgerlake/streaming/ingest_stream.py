@@ -57,10 +57,11 @@ def ingest_filings_stream(
         rows = ingest.ingest_filings(hits, known, prof)
         rows.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
         if summary_path:
-            written = batch.sparkSession.read.parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
-            summary = hits.groupBy().agg(F.count(F.lit(1)).alias("hits")).crossJoin(
-                written.groupBy().agg(F.count(F.lit(1)).alias("appended"))
-            ).select(F.lit(batch_id).cast("long").alias("batch"), "hits", "appended")
+            spark_ = batch.sparkSession
+            n_hits = hits.count()
+            n_new = spark_.read.parquet(f"{out_path.rstrip('/')}/batch={batch_id}").count()
+            summary = spark_.createDataFrame(
+                [(int(batch_id), int(n_hits), int(n_new))], "batch long, hits long, appended long")
             summary.write.mode("overwrite").parquet(f"{summary_path.rstrip('/')}/batch={batch_id}")
 
     return (
