@@ -102,3 +102,19 @@ def test_asof_plan_is_an_equi_join(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert asof.DEFAULT_TOLERANCE_DAYS == 7
+
+
+def test_asof_paths_agree(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.filings import canonical_filings
+
+    root = os.path.join(data_dir, "sf0.01")
+    f = canonical_filings(read_table(spark, root, "filing_metadata")).select(
+        F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"), "ReportEndDate", "FiledDate")
+    probes = {"r": F.col("ReportEndDate"), "p50": F.date_sub("FiledDate", 50)}
+    p = read_table(spark, root, "price_data")
+    small = asof.attach_asof_prices(f, p, probes, ["accession_number"])
+    full = asof.attach_asof_prices(f, p, probes, ["accession_number"], max_broadcast_keys=0)
+    assert small.exceptAll(full).count() == 0 and full.exceptAll(small).count() == 0
+    assert small.count() == f.count()
