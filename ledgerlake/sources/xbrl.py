@@ -63,23 +63,27 @@ def with_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
+def latest_documents(docs: DataFrame, parse_partitions: int | None = None) -> DataFrame:
     """Per cleaned accession the latest-fetched document, parsed; invalid bodies give no row.
 
-    The documents are hash-partitioned by accession once; choosing the latest fetch and
-    parsing it then run inside those partitions.
+    The choice is a grouped ``max_by``: partial aggregation collapses repeated fetches of
+    a document on the map side, so even an accession fetched very many times reaches one
+    reducer as one row per map task. The winners are then spread round-robin over
+    ``parse_partitions`` tasks (default: the session's shuffle width; 0 keeps the
+    aggregation's partitions), because parsing is CPU-heavy per byte and byte-based
+    partition coalescing would otherwise leave it to a few tasks.
     """
     keyed = docs.select(
         clean_accession(F.col("accession_number")).alias("accession_number"), "ticker", "fetched_at", "body"
     )
-    # Parsing is CPU-heavy per byte, so the parse stage gets the session's full shuffle
-    # width instead of the few partitions that byte-based coalescing would leave; the
-    # group-by below reuses this partitioning.
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = keyed.repartition(width, "accession_number")
     latest = keyed.groupBy("accession_number").agg(
         F.max_by(F.struct("ticker", "fetched_at", "body"), F.struct("fetched_at", "ticker", "body")).alias("d")
     ).select("accession_number", "d.ticker", "d.fetched_at", "d.body")
+    width = parse_partitions
+    if width is None:
+        width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if width:
+        latest = latest.repartition(width)
     return latest.withColumn("doc", parse_document(F.col("body"))).where(F.col("doc").isNotNull())
 
 
