@@ -194,7 +194,7 @@ def parse_ratio_responses(responses: DataFrame) -> DataFrame:
     """Ten ratios read from each stored model response; anything but a strict JSON object gives nulls."""
     t = F.regexp_replace(F.col("response"), r"^\s+|\s+$", "")
     strict = t.startswith("{") & t.endswith("}") & F.json_object_keys(F.col("response")).isNotNull()
-    parsed = F.when(strict, F.from_json(F.col("response"), RESPONSE_SCHEMA))
+    parsed = F.when(strict, F.from_json(F.col("response"), RESPONSE_SCHEMA, {"allowSingleQuotes": "false"}))
     return responses.select(
         "ticker", "accession_number", "requested_at",
         *[text_to_double(parsed[r]).alias(r) for r in STATEMENT_RATIOS],

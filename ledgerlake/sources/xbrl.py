@@ -21,6 +21,9 @@ STATEMENT_SECTIONS = [
     ("StatementsOfCashFlows", "cashflow"),
 ]
 
+# Reader options that refuse what JSON itself does not allow.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # The parts of a document the jobs read: share-count sources typed, statements as text.
 DOC_SCHEMA = (
     "struct<CoverPage: variant, DocumentAndEntityInformation: variant, "
@@ -39,7 +42,7 @@ def is_json_object(body: Column) -> Column:
 
 def parse_document(body: Column) -> Column:
     """The read parts of a document as a struct; null unless the body is a JSON object."""
-    return F.when(is_json_object(body), F.from_json(body, DOC_SCHEMA))
+    return F.when(is_json_object(body), F.from_json(body, DOC_SCHEMA, STRICT_JSON))
 
 
 def as_object(v: Column) -> Column:
@@ -310,7 +313,11 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
             accs, paths, vals = [], [], []
             for acc, body in zip(pdf["accession_number"], pdf["body"]):
                 out = []
-                _leaves(json.loads(body, parse_float=_Raw, parse_int=_Raw), None, out)
+                try:
+                    tree = json.loads(body, parse_float=_Raw, parse_int=_Raw)
+                except ValueError:
+                    continue
+                _leaves(tree, None, out)
                 for p, v in out:
                     accs.append(acc)
                     paths.append(p)
