@@ -72,24 +72,31 @@ def ratio_candidates(canonical: DataFrame) -> DataFrame:
     return canonical.where(F.col("ReportEndDate").isNotNull() & F.col("FiledDate").isNotNull())
 
 
-def _ratios_for(spark: SparkSession, root: str, stored: DataFrame | None, created_at: dt.datetime) -> DataFrame:
+def _ratios_for(spark: SparkSession, root: str, stored: DataFrame | None, created_at: dt.datetime,
+                debt_basis: str = "liabilities") -> DataFrame:
     """Ratio rows for canonical filings, skipping accessions in ``stored`` when given."""
     f, merged, has_files = _inputs(spark, root)
     pending = ratio_candidates(f)
     if stored is not None:
         pending = pending.join(stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti")
     priors = prior_ops.prior_filing(f)
-    return ro.financial_ratios(pending, priors, merged, has_files, read_table(spark, root, "price_data"), created_at)
+    return ro.financial_ratios(pending, priors, merged, has_files, read_table(spark, root, "price_data"), created_at,
+                               debt_basis)
 
 
-def calculate_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT) -> DataFrame:
-    """Ratio rows for every filing without a stored ratio row (the rows an incremental run appends)."""
-    return _ratios_for(spark, root, read_table(spark, root, "financial_ratios"), created_at)
+def calculate_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT,
+                     debt_basis: str = "liabilities") -> DataFrame:
+    """Ratio rows for every filing without a stored ratio row (the rows an incremental run appends).
+
+    ``debt_basis="borrowings"`` computes debt to equity from short- plus long-term debt.
+    """
+    return _ratios_for(spark, root, read_table(spark, root, "financial_ratios"), created_at, debt_basis)
 
 
-def recompute_all_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT) -> DataFrame:
+def recompute_all_ratios(spark: SparkSession, root: str, created_at: dt.datetime = DEFAULT_CREATED_AT,
+                         debt_basis: str = "liabilities") -> DataFrame:
     """Ratio rows for every stored filing, as a full rebuild of the ratio table."""
-    return _ratios_for(spark, root, None, created_at)
+    return _ratios_for(spark, root, None, created_at, debt_basis)
 
 
 def run_calculate_ratios(spark: SparkSession, root: str, target: str,

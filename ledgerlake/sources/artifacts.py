@@ -76,6 +76,19 @@ def scan_artifacts(pdfs: DataFrame, reports: DataFrame, statements: DataFrame) -
     return p.unionByName(r).unionByName(s)
 
 
+def list_objects(spark, folder: str, suffix: str, with_content: bool = False) -> DataFrame:
+    """Objects under ``folder`` (recursively) whose name ends in ``suffix``, any case.
+
+    Spark's ``binaryFile`` source lists the files; without ``with_content`` the bytes are
+    never read, because the ``content`` column is pruned from the scan.
+    """
+    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix))
+          .load(folder))
+    cols = ["path", "length", "modificationTime"] + (["content"] if with_content else [])
+    return df.select(*cols)
+
+
 def with_prefix(prefix: str) -> str:
     """A storage prefix with exactly one trailing slash."""
     return prefix.rstrip("/") + "/"

@@ -203,3 +203,19 @@ def test_parse_reports(spark):
     assert n["outlook"] == "Price likely downward over the next 90 days."
     bad = news["BBB_2.txt"]
     assert bad["parsed"] is False and bad["events"] == [] and bad["start_date"] is None
+
+
+def test_list_objects_and_status_summary(spark, tmp_path):
+    from ledgerlake.operators.documents import status_summary
+    from ledgerlake.sources.artifacts import list_objects
+
+    for name, data in [("a/X_1.pdf", b"%PDF1"), ("a/b/Y_2.PDF", b"%PDF22"), ("a/z.txt", b"t")]:
+        p = tmp_path / "store" / name
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(data)
+    got = sorted((os.path.basename(r["path"]), r["length"]) for r in list_objects(spark, str(tmp_path / "store"), ".pdf").collect())
+    assert got == [("X_1.pdf", 5), ("Y_2.PDF", 6)]
+    res = spark.createDataFrame([("ok",), ("ok",), ("error",), ("too_small",)], "status string")
+    s = status_summary(res, "download").first()
+    assert (s["checked"], s["processed"], s["status"], dict(s["failed_by_status"])) == (
+        4, 2, "completed_with_errors", {"error": 1, "too_small": 1})

@@ -19,8 +19,9 @@ CURRENT = {
                 "netincomeloss", "ticker", "accession_number", "period_end_date", "filing_date", "shares_outstanding"],
                ["1000", "600", "150", "80", "AAA", "A2", "2024-03-31", "2024-05-02", ""]),
     "balance": (["liabilities", "stockholdersequity", "assetscurrent", "liabilitiescurrent", "inventorynet",
+                 "debtcurrent", "longtermdebtnoncurrent",
                  "ticker", "accession_number", "period_end_date", "filing_date", "shares_outstanding"],
-                ["600", "400", "500", "250", "100", "AAA", "A2", "2024-03-31", "2024-05-02", "100"]),
+                ["600", "400", "500", "250", "100", "200", "300", "AAA", "A2", "2024-03-31", "2024-05-02", "100"]),
     "cashflow": (["netcashprovidedbyusedinoperatingactivities", "paymentstoacquireotherproductiveassets",
                   "ticker", "accession_number", "period_end_date", "filing_date", "shares_outstanding"],
                  ["300", "100", "AAA", "A2", "2024-03-31", "2024-05-02", "nan"]),
@@ -70,6 +71,11 @@ def test_worked_example(spark, worked):
     assert a2["report_end_date"] == D(2024, 3, 31) and a2["filed_date"] == D(2024, 5, 2)
 
 
+def test_borrowings_basis(spark, worked):
+    rows = {r["accession_number"]: r for r in ratio_jobs.recompute_all_ratios(spark, worked, debt_basis="borrowings").collect()}
+    assert rows["A2"]["debt_to_equity"] == pytest.approx(1.25)
+
+
 def test_price_only_and_empty_rows(spark, worked):
     rows = {r["accession_number"]: r for r in ratio_jobs.calculate_ratios(spark, worked).collect()}
     assert rows["A3"]["data_source"] == "none"
