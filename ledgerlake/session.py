@@ -44,6 +44,7 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared dir for one run's outputs."""
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if path.startswith("file:") or "://" not in path:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        os.makedirs(local.replace("//", "/", 1) if local.startswith("//") else local, exist_ok=True)
     return path

@@ -102,28 +102,42 @@ def artifact_path(prefix: str, ticker: Column, accession: Column, ext: str) -> C
 _WRITTEN = StructType([StructField("path", StringType()), StructField("length", LongType())])
 
 
+def _filesystem(root: str):
+    """(pyarrow filesystem, base path) for a folder given as a path or URI (file:, hdfs:, s3:, ...)."""
+    from pyarrow import fs
+
+    uri = root.rstrip("/")
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        return fs.LocalFileSystem(), os.path.abspath(uri)
+    return fs.FileSystem.from_uri(uri)
+
+
 def write_named_files(df: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """Write each row's bytes (or text) to ``root/<path>`` from the executors.
 
-    Each file is written under a unique temporary name and renamed into place, so a
-    retried task leaves a whole file, never a torn one. Returns (path, length) per file.
-    ``root`` must be a folder every executor can reach.
+    ``root`` is a folder every executor can reach, as a path or URI understood by
+    ``pyarrow.fs`` (local, HDFS, S3, GCS where available). Each file is written under a
+    unique temporary name and moved into place, so a retried task leaves a whole file,
+    never a torn one. Returns (path, length) per file.
     """
-    base = root.rstrip("/")
+    base_uri = root.rstrip("/")
 
     def write(batches):
         import pandas as pd
 
+        filesystem, base = _filesystem(base_uri)
         for pdf in batches:
             out_paths, out_lens = [], []
             for rel, content in zip(pdf[path_col], pdf[content_col]):
                 data = content.encode("utf-8") if isinstance(content, str) else bytes(content)
-                target = os.path.join(base, rel)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
+                target = f"{base}/{rel}"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with open(tmp, "wb") as fh:
+                with filesystem.open_output_stream(tmp) as fh:
                     fh.write(data)
-                os.replace(tmp, target)
+                filesystem.move(tmp, target)
                 out_paths.append(rel)
                 out_lens.append(len(data))
             yield pd.DataFrame({"path": out_paths, "length": pd.Series(out_lens, dtype="int64")})

@@ -219,3 +219,12 @@ def test_list_objects_and_status_summary(spark, tmp_path):
     s = status_summary(res, "download").first()
     assert (s["checked"], s["processed"], s["status"], dict(s["failed_by_status"])) == (
         4, 2, "completed_with_errors", {"error": 1, "too_small": 1})
+
+
+def test_named_files_under_a_file_uri(spark, tmp_path):
+    from ledgerlake.sources.artifacts import write_named_files
+
+    df = spark.createDataFrame([("x/a.txt", "hello")], "path string, content string")
+    rows = write_named_files(df, "file:" + str(tmp_path / "uri")).collect()
+    assert [(r["path"], r["length"]) for r in rows] == [("x/a.txt", 5)]
+    assert (tmp_path / "uri" / "x" / "a.txt").read_text() == "hello"
