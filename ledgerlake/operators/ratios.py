@@ -48,11 +48,11 @@ def input_columns(merged: DataFrame, aliases: dict[str, list[str]]) -> DataFrame
     """
     names = sorted({n for ns in aliases.values() for n in ns})
     wide = merged.where(F.col("name").isin(names)).groupBy("accession_number").agg(
-        *[F.max(F.when(F.col("name") == F.lit(n), F.col("value"))).alias(f"_n_{n}") for n in names]
+        *[F.expr(f"max(CASE WHEN name = '{n}' THEN value END)").alias(f"_n_{n}") for n in names]
     )
     return wide.select(
         "accession_number",
-        *[F.coalesce(*[F.col(f"_n_{n}") for n in ns]).alias(inp) for inp, ns in aliases.items()],
+        *[F.expr(f"coalesce({', '.join(f'_n_{n}' for n in ns)})").alias(inp) for inp, ns in aliases.items()],
     )
 
 
@@ -81,39 +81,48 @@ def resolve_concepts(priors: DataFrame, merged: DataFrame, has_files: DataFrame,
     )
 
 
-def ratio_columns(debt_basis: str = "liabilities") -> dict[str, Column]:
-    """The ten statement ratios as expressions over resolved inputs."""
-    c = F.col
+def _finite_div(num: str, den: str) -> str:
+    """SQL for num / den that is null unless the result is a finite number (NaN compares above infinity)."""
+    q = f"try_divide({num}, {den})"
+    return f"(CASE WHEN abs({q}) < CAST('Infinity' AS DOUBLE) THEN {q} END)"
+
+
+def ratio_sql(debt_basis: str = "liabilities") -> dict[str, str]:
+    """The ten statement ratios as SQL expressions over resolved inputs.
+
+    Each is one expression string, so a ratio costs one call to build however deep it is.
+    """
     if debt_basis == "liabilities":
-        debt = c("total_liabilities")
+        debt = "total_liabilities"
     elif debt_basis == "borrowings":
-        debt = c("short_term_debt") + c("long_term_debt")
+        debt = "(short_term_debt + long_term_debt)"
     else:
         raise ValueError("debt_basis must be 'liabilities' or 'borrowings'")
-    market_cap = c("shares") * c("price")
-    eps = safe_divide(c("net_income"), c("shares"))
-    prior_eps = safe_divide(c("prior_net_income"), c("prior_shares"))
+    eps = _finite_div("net_income", "shares")
+    prior_eps = _finite_div("prior_net_income", "prior_shares")
     return {
-        "debt_to_equity": safe_divide(debt, c("equity")),
-        "fcf_yield": F.when(market_cap > 0, safe_divide(c("operating_cash_flow") - c("capex"), market_cap)),
-        "current_ratio": safe_divide(c("current_assets"), c("current_liabilities")),
-        "roe": safe_divide(c("net_income"), c("equity")),
-        "gross_margin": safe_divide(c("revenue") - c("cost_of_revenue"), c("revenue")),
-        "operating_margin": safe_divide(c("operating_income"), c("revenue")),
-        "quick_ratio": safe_divide(c("current_assets") - c("inventory"), c("current_liabilities")),
+        "debt_to_equity": _finite_div(debt, "equity"),
+        "fcf_yield": f"(CASE WHEN shares * price > 0 THEN {_finite_div('(operating_cash_flow - capex)', '(shares * price)')} END)",
+        "current_ratio": _finite_div("current_assets", "current_liabilities"),
+        "roe": _finite_div("net_income", "equity"),
+        "gross_margin": _finite_div("(revenue - cost_of_revenue)", "revenue"),
+        "operating_margin": _finite_div("operating_income", "revenue"),
+        "quick_ratio": _finite_div("(current_assets - inventory)", "current_liabilities"),
         "eps": eps,
-        "eps_change": safe_divide(eps - prior_eps, prior_eps),
-        "revenue_growth": safe_divide(c("revenue") - c("prior_revenue"), c("prior_revenue")),
+        "eps_change": _finite_div(f"({eps} - {prior_eps})", prior_eps),
+        "revenue_growth": _finite_div("(revenue - prior_revenue)", "prior_revenue"),
     }
 
 
+def ratio_columns(debt_basis: str = "liabilities") -> dict[str, Column]:
+    """The ten statement ratios as columns over resolved inputs."""
+    return {k: F.expr(v) for k, v in ratio_sql(debt_basis).items()}
+
+
 def any_ratio_present(cols: list[str] | None = None) -> Column:
     """True when at least one of the ratio columns is non-null and finite."""
     cols = cols or ALL_RATIOS
-    out = F.lit(False)
-    for r in cols:
-        out = out | F.coalesce(is_finite(F.col(r)), F.lit(False))
-    return out
+    return F.expr(" OR ".join(f"coalesce(abs({r}) < CAST('Infinity' AS DOUBLE), false)" for r in cols))
 
 
 def financial_ratios(pending: DataFrame, priors: DataFrame, merged: DataFrame, has_files: DataFrame,
@@ -148,11 +157,11 @@ def financial_ratios(pending: DataFrame, priors: DataFrame, merged: DataFrame, h
         .withColumn("price", F.col("report_price"))
     )
     gcs = F.coalesce(F.col("_files"), F.lit(False))
-    ratios = {k: F.when(gcs, v) for k, v in ratio_columns(debt_basis).items()}
+    sql = ratio_sql(debt_basis)
     out = rows.select(
         "ticker", "accession_number", "report_end_date", "filed_date",
-        *[ratios[r].alias(r) for r in STATEMENT_RATIOS],
-        safe_divide(F.col("p20_price"), F.col("p50_price")).alias("price_trend_ratio"),
+        *[F.expr(f"CASE WHEN coalesce(_files, false) THEN {sql[r]} END").alias(r) for r in STATEMENT_RATIOS],
+        F.expr(_finite_div("p20_price", "p50_price")).alias("price_trend_ratio"),
         F.when(gcs, finite_or_null(F.col("shares"))).alias("shares_outstanding"),
         F.when(gcs, F.lit("gcs")).otherwise(F.lit("none")).alias("data_source"),
         F.lit(as_utc(created_at)).cast("timestamp").alias("created_at"),
