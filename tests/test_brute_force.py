@@ -167,3 +167,31 @@ def test_explode_facts_and_names(spark, data_dir, scale):
                     n = brute.concept_name(k, kp)
                     assert names.pop((a, stmt, k)) == (n, n.split("_")[0])
     assert not names
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_extract_statements_and_wide_export(spark, data_dir, scale):
+    import re
+
+    root = os.path.join(data_dir, scale)
+    meta = [r for r in table(root, "filing_metadata") if r["FormType"] in ("10-K", "10-Q")]
+    cands = brute.canonical(meta)
+    done = {re.sub(r"\.csv$", "", p.rsplit("/", 1)[-1]).rsplit("_", 1)[-1]
+            for p in (r["path"] for r in table(root, "statement_files")) if p.endswith(".csv")}
+    docs = brute.latest_docs([(r["accession_number"], r["ticker"], r["fetched_at"], r["body"]) for r in table(root, "xbrl_docs")])
+    ok = {a for a, f in cands.items()
+          if a not in done and a in docs and (f["Ticker"] + a).isascii()}
+    got = statement_jobs.extract_statements(spark, root).collect()
+    assert {r["accession_number"] for r in got} == ok
+    wide = {(r["accession_number"], r["statement"]): r for r in statement_jobs.export_statements_wide(spark, root).collect()}
+    long = {(r["accession_number"], r["statement"], r["concept"]): r["value"] for r in got}
+    assert set(wide) == {(a, s) for a, s, _ in long}
+    from ledgerlake.operators.statements import EXPORT_CONCEPTS
+
+    for (a, s), w in wide.items():
+        assert w["path"] == f"{s}/{w['ticker']}_{a}.csv"
+        for c in EXPORT_CONCEPTS:
+            assert w[c] == long.get((a, s, c)), (a, s, c)
+    summary = statement_jobs.run_summary(spark, root).first()
+    assert summary["processed"] == len(ok) and summary["skipped"] == len([a for a in cands if a in done])
+    assert summary["checked"] == len(cands)
