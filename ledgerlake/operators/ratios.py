@@ -56,6 +56,35 @@ def input_columns(merged: DataFrame, aliases: dict[str, list[str]]) -> DataFrame
     )
 
 
+def ratio_inputs_coverage(merged: DataFrame, has_files: DataFrame,
+                          aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per formula input and candidate name: filings with a usable value, and their share.
+
+    ``rank`` is the name's place in the input's alias list (0 = first choice); ``used``
+    counts the filings where this name is the one the ratio jobs would read (no earlier
+    name has a value). The alias table is a literal of a few dozen rows, exploded inside
+    the plan and joined as a broadcast of that fixed size.
+    """
+    aliases = aliases or {**CONCEPT_ALIASES, **BORROWING_ALIASES}
+    table = F.explode(F.array(*[
+        F.struct(F.lit(inp).alias("input"), F.lit(i).alias("rank"), F.lit(n).alias("name"))
+        for inp, names in aliases.items() for i, n in enumerate(names)
+    ]))
+    alias_df = merged.sparkSession.range(1).select(table.alias("a")).select("a.*")
+    hits = merged.join(F.broadcast(alias_df), "name").select("accession_number", "input", "rank", "name")
+    first = hits.groupBy("accession_number", "input").agg(F.min("rank").alias("_first"))
+    j = hits.join(first, ["accession_number", "input"])
+    total = has_files.select("accession_number").distinct().count()
+    per = j.groupBy("input", "rank", "name").agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.count_if(F.col("rank") == F.col("_first")).alias("used"),
+    )
+    return per.select(
+        "input", "rank", "name", "filings", "used",
+        (F.col("filings") / F.lit(total)).alias("share") if total else F.lit(None).cast("double").alias("share"),
+    )
+
+
 def resolve_concepts(priors: DataFrame, merged: DataFrame, has_files: DataFrame, prices: DataFrame,
                      aliases: dict[str, list[str]] | None = None) -> DataFrame:
     """Formula inputs of each filing with statements, its prior's inputs and its report-date price.

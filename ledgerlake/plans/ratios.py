@@ -44,6 +44,12 @@ def resolve_concepts(spark: SparkSession, root: str) -> DataFrame:
     return r.select(*RESOLVED_COLUMNS)
 
 
+def ratio_inputs_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each formula input is found under each of its candidate names."""
+    _, merged, has_files = _inputs(spark, root)
+    return ro.ratio_inputs_coverage(merged, has_files)
+
+
 def _one_ratio(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         f, merged, has_files = _inputs(spark, root)

@@ -195,3 +195,22 @@ def test_extract_statements_and_wide_export(spark, data_dir, scale):
     summary = statement_jobs.run_summary(spark, root).first()
     assert summary["processed"] == len(ok) and summary["skipped"] == len([a for a in cands if a in done])
     assert summary["checked"] == len(cands)
+
+
+def test_ratio_inputs_coverage(spark, data_dir):
+    from ledgerlake.operators.ratios import BORROWING_ALIASES, CONCEPT_ALIASES
+
+    root = os.path.join(data_dir, "sf0.01")
+    snaps = brute.snapshots(brute.canonical(table(root, "filing_metadata")),
+                            [(r["path"], r["body"]) for r in table(root, "statement_files")])
+    got = {(r["input"], r["name"]): (r["filings"], r["used"], r["share"])
+           for r in ratio_jobs.ratio_inputs_coverage(spark, root).collect()}
+    for inp, names in {**CONCEPT_ALIASES, **BORROWING_ALIASES}.items():
+        for i, n in enumerate(names):
+            filings = sum(1 for m in snaps.values() if n in m)
+            used = sum(1 for m in snaps.values() if n in m and not any(x in m for x in names[:i]))
+            if filings:
+                assert got[(inp, n)][:2] == (filings, used)
+                assert abs(got[(inp, n)][2] - filings / len(snaps)) < 1e-12
+            else:
+                assert (inp, n) not in got
