@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import is_blank
-from ledgerlake.functions.numbers import finite_or_null, is_finite, safe_divide, text_to_double
+from ledgerlake.functions.numbers import finite_or_null, is_finite, text_to_double
 from ledgerlake.operators.asof import attach_asof_prices
 from ledgerlake.operators.filings import as_utc
 from ledgerlake.schemas import ALL_RATIOS, STATEMENT_RATIOS

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.keys import clean_accession, is_ascii, is_filled
+from ledgerlake.functions.keys import is_ascii
 from ledgerlake.operators import filings as filing_ops
 from ledgerlake.operators import prior as prior_ops
 from ledgerlake.operators import statements as st

@@ -3,7 +3,8 @@
 Documents are parsed on the executors with Spark's own JSON readers. Statement sections
 are taken as raw JSON text and re-read with ``from_json`` into maps, which keep the
 document order of keys (concept positions depend on it). Values that need their JSON
-type (list, object, string, number) are read as ``variant``.
+type (list, object, string, number) are read as ``variant``. Only the flattening of whole
+documents, whose depth is unbounded, walks each parsed document in Python.
 """
 
 from __future__ import annotations
