@@ -106,3 +106,15 @@ def test_price_stream_query_matches_batch(spark, data_dir):
     a = streams.load_prices_stream(spark, root)
     b = price_jobs.load_prices(spark, root)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
+    from ledgerlake.plans import filings as filing_jobs
+
+    src = os.path.join(data_dir, "sf0.001")
+    root = str(tmp_path / "folders")
+    for name in ("feed_polls", "filing_metadata", "company_bulk", "company_details"):
+        read_table(spark, src, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    a = streams.ingest_filings_stream(spark, root)
+    b = filing_jobs.ingest_filings(spark, src)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
