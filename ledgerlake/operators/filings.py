@@ -216,3 +216,27 @@ def duplicate_accessions(metadata: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Filing deadlines in days after the period end, by form (the longest, non-accelerated limits).
+FILING_DEADLINE_DAYS = {"10-K": 90, "10-Q": 45}
+
+
+def filing_latency(filings: DataFrame) -> DataFrame:
+    """Days from report end to filing for each canonical 10-K/10-Q filing, against its deadline.
+
+    ``late`` is true when the filing came after the form's deadline; filings without
+    either date are left out.
+    """
+    f = filings.where(F.col("FormType").isin(list(FILING_DEADLINE_DAYS))
+                      & F.col("ReportEndDate").isNotNull() & F.col("FiledDate").isNotNull())
+    deadline = F.lit(None).cast("int")
+    for form, days in FILING_DEADLINE_DAYS.items():
+        deadline = F.when(F.col("FormType") == F.lit(form), F.lit(days)).otherwise(deadline)
+    days = F.datediff("FiledDate", "ReportEndDate")
+    return f.select(
+        F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"),
+        F.col("FormType").alias("form_type"), F.col("Sector").alias("sector"),
+        F.col("ReportEndDate").alias("report_end_date"), F.col("FiledDate").alias("filed_date"),
+        days.alias("latency_days"), deadline.alias("deadline_days"), (days > deadline).alias("late"),
+    )

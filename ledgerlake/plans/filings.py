@@ -82,6 +82,11 @@ def duplicate_accessions(spark: SparkSession, root: str) -> DataFrame:
     return filings.duplicate_accessions(_meta(spark, root))
 
 
+def filing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Days from report end to filing per 10-K/10-Q filing, with the form's deadline and a late flag."""
+    return filings.filing_latency(filings.canonical_filings(_meta(spark, root)))
+
+
 def new_filings(spark: SparkSession, root: str) -> DataFrame:
     """Feed hits not yet stored."""
     return filings.new_filings(_hits(spark, root), _meta(spark, root))

@@ -629,6 +629,17 @@ FROM s
 """
 
 
+FILING_LATENCY_SQL = f"""
+WITH canon AS ({CANONICAL_FILINGS_SQL})
+SELECT AccessionNumber AS accession_number, Ticker AS ticker, FormType AS form_type, Sector AS sector,
+       ReportEndDate AS report_end_date, FiledDate AS filed_date,
+       CAST(FiledDate - ReportEndDate AS INTEGER) AS latency_days,
+       CASE FormType WHEN '10-K' THEN 90 WHEN '10-Q' THEN 45 END AS deadline_days,
+       (FiledDate - ReportEndDate) > CASE FormType WHEN '10-K' THEN 90 WHEN '10-Q' THEN 45 END AS late
+FROM canon WHERE FormType IN ('10-K', '10-Q') AND ReportEndDate IS NOT NULL AND FiledDate IS NOT NULL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result SQL states directly."""
     return {
@@ -682,4 +693,5 @@ def reference_sql() -> dict[str, str]:
         "normalize_keys": NORMALIZE_KEYS_SQL,
         "scan_xbrl": SCAN_XBRL_SQL,
         "run_summary": RUN_SUMMARY_SQL,
+        "filing_latency": FILING_LATENCY_SQL,
     }

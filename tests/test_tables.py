@@ -82,3 +82,14 @@ def test_latest_filings_all_rows_are_ranked_in_order(spark):
     got = [(r["rank"], r["accession_number"]) for r in filings.latest_filings(df, 0).orderBy("rank").collect()]
     assert got == [(1, "4"), (2, "2"), (3, "1"), (4, "3")]
     assert [r["accession_number"] for r in filings.latest_filings(df, 2).orderBy("rank").collect()] == ["4", "2"]
+
+
+def test_filing_latency_deadlines(spark):
+    rows = [filing(Ticker="A", AccessionNumber="1", FormType="10-Q", ReportEndDate=D(2024, 3, 31), FiledDate=D(2024, 5, 15)),
+            filing(Ticker="A", AccessionNumber="2", FormType="10-Q", ReportEndDate=D(2024, 3, 31), FiledDate=D(2024, 5, 16)),
+            filing(Ticker="A", AccessionNumber="3", FormType="10-K", ReportEndDate=D(2023, 12, 31), FiledDate=D(2024, 3, 30)),
+            filing(Ticker="A", AccessionNumber="4", FormType="10-K/A", ReportEndDate=D(2023, 12, 31), FiledDate=D(2024, 6, 1)),
+            filing(Ticker="A", AccessionNumber="5", FormType="10-K", ReportEndDate=None, FiledDate=D(2024, 6, 1))]
+    df = spark.createDataFrame(rows, schemas.nullable(schemas.FILING_METADATA))
+    got = {r["accession_number"]: (r["latency_days"], r["late"]) for r in filings.filing_latency(filings.canonical_filings(df)).collect()}
+    assert got == {"1": (45, False), "2": (46, True), "3": (90, False)}
