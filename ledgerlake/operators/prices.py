@@ -99,3 +99,28 @@ def distinct_price_tickers_by_month(prices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     return pairs.groupBy("month").agg(F.count(F.lit(1)).alias("tickers"), F.sum("n").alias("rows"))
+
+
+def price_gap_report(prices: DataFrame, as_of: dt.date, stale_after_days: int = 7) -> DataFrame:
+    """Per ticker: stored span, weekdays inside it with no stored price, and staleness at ``as_of``.
+
+    Days are UTC calendar days of stored rows; weekdays are Monday to Friday (market
+    holidays count as missing). Stored days are first reduced to distinct (ticker, day)
+    pairs with a partially aggregated group-by, so restated loads of a hot ticker collapse
+    before the shuffle; the weekday count runs over the span's dates, a calendar-bounded
+    sequence per ticker.
+    """
+    days = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).groupBy(
+        "ticker", utc_date(F.col("date")).alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    weekday = F.dayofweek("day").between(2, 6)
+    per = days.groupBy("ticker").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("stored_days"), F.count_if(weekday).alias("_stored_weekdays"),
+    )
+    span_weekdays = F.size(F.filter(F.sequence("first_day", "last_day"), lambda d: F.dayofweek(d).between(2, 6)))
+    since = F.datediff(F.lit(as_of), F.col("last_day"))
+    return per.select(
+        "ticker", "first_day", "last_day", "stored_days",
+        (span_weekdays - F.col("_stored_weekdays")).cast("long").alias("missing_weekdays"),
+        since.alias("days_since_last"), (since > stale_after_days).alias("stale"),
+    )

@@ -85,6 +85,11 @@ def distinct_price_tickers_by_month(spark: SparkSession, root: str) -> DataFrame
     return prices.distinct_price_tickers_by_month(read_table(spark, root, "price_data"))
 
 
+def price_gap_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per ticker: stored span, missing weekdays inside it and staleness at ``as_of``."""
+    return prices.price_gap_report(read_table(spark, root, "price_data"), as_of)
+
+
 def asof_price(spark: SparkSession, root: str) -> DataFrame:
     """Each filing's latest close on or up to seven days before its report end date."""
     f = filings.canonical_filings(read_table(spark, root, "filing_metadata"))

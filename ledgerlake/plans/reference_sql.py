@@ -640,6 +640,23 @@ FROM canon WHERE FormType IN ('10-K', '10-Q') AND ReportEndDate IS NOT NULL AND
 """
 
 
+PRICE_GAP_REPORT_SQL = """
+WITH d AS (
+  SELECT DISTINCT ticker, CAST(timezone('UTC', date) AS DATE) AS day FROM price_data
+  WHERE ticker IS NOT NULL AND date IS NOT NULL
+), p AS (
+  SELECT ticker, min(day) AS first_day, max(day) AS last_day, count(*) AS stored_days,
+         count(*) FILTER (WHERE dayofweek(day) BETWEEN 1 AND 5) AS stored_weekdays
+  FROM d GROUP BY ticker
+)
+SELECT ticker, first_day, last_day, stored_days,
+       (SELECT count(*) FROM generate_series(first_day, last_day, INTERVAL 1 DAY) g(x)
+        WHERE dayofweek(x) BETWEEN 1 AND 5) - stored_weekdays AS missing_weekdays,
+       CAST(DATE '2026-01-02' - last_day AS INTEGER) AS days_since_last, DATE '2026-01-02' - last_day > 7 AS stale
+FROM p
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result SQL states directly."""
     return {
@@ -694,4 +711,5 @@ def reference_sql() -> dict[str, str]:
         "scan_xbrl": SCAN_XBRL_SQL,
         "run_summary": RUN_SUMMARY_SQL,
         "filing_latency": FILING_LATENCY_SQL,
+        "price_gap_report": PRICE_GAP_REPORT_SQL,
     }
