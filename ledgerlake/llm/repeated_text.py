@@ -28,7 +28,7 @@ from ledgerlake.llm.words import _CODES, TextSlice, mixed, text_slices
 
 WIDTH = 100
 GRAM = 32
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 2 << 20
 LEAST_BUCKETS = 64
 
 
@@ -75,6 +75,10 @@ def _split_rows(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
     return [pa.array([v[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary()) for v in values]
 
 
+def _has_rows(ends: np.ndarray) -> pa.Array:
+    return pa.array(np.diff(ends, prepend=0) > 0)
+
+
 def _by_owner(owner: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     order = np.argsort(owner, kind="stable")
     owners, counts = np.unique(owner, return_counts=True)
@@ -114,7 +118,7 @@ def repeated_anchors(texts: DataFrame, buckets: int, width: int = WIDTH) -> Data
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(1, buckets + 1))
             packed = _split_rows([key[order], owner[order]], ends)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed], schema=schema).filter(_has_rows(ends))
             yield pa.RecordBatch.from_arrays([pa.array([-1 - batch.num_rows % buckets], pa.int32()), *(pa.array([t], pa.binary()) for t in told)], schema=schema)
 
     def meet(bucket: tuple, table: pa.Table) -> pa.Table:
@@ -205,7 +209,7 @@ def repeated_starts(texts: DataFrame, buckets: int, width: int = WIDTH) -> DataF
             ends = np.searchsorted(bucket[order], np.arange(1, buckets + 1))
             packed = _split_rows([*spots[order].T], ends)
             joined = pa.array([b"".join([strings[k] for k in order[a:b].tolist()]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed, joined], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed, joined], names=names).filter(_has_rows(ends))
             done = np.array(settled, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([-1 - batch.num_rows % buckets], pa.int32()), *(pa.array([b], pa.binary()) for b in (*(c.tobytes() for c in done.T), b""))], names=names
