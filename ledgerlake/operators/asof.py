@@ -6,8 +6,8 @@ the daily closes on (ticker, day). That is an ordinary equi-join, so the work sp
 (ticker, day) and a ticker holding a large share of all prices is not sorted in one task
 (a window over ticker would be). Prices are first reduced to one row per (ticker, day)
 with a partially aggregated ``max``, which also collapses repeated and restated loads.
-When the distinct probe days are few (an incremental run), they are broadcast after a
-size check and prices are filtered to them on the map side before any shuffle.
+Prices are semi-joined to the probed days before that, so only those days are reduced.
+Spark picks the join by the sizes it meets: few probe days filter prices on the map side.
 """
 
 from __future__ import annotations
@@ -20,24 +20,16 @@ from ledgerlake.functions.dates import utc_date
 DEFAULT_TOLERANCE_DAYS = 7
 
 
-# Up to this many distinct (ticker, day) probe keys are broadcast to filter prices map-side.
-MAX_BROADCAST_PROBE_DAYS = 2_000_000
-
-
-def daily_closes(prices: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def daily_closes(prices: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row per (ticker, UTC day): the latest timestamp, then the highest adj_close (nulls lowest).
 
-    ``w`` holds (date, adj_close) of the winning row; a null close stays null. With
-    ``wanted`` (distinct ticker, day pairs, already checked to be small) prices are first
-    semi-joined to those days through a broadcast, so only the needed days are reduced
-    and shuffled. Without it every price row is reduced, with map-side partial
-    aggregation collapsing repeated and restated loads before the shuffle.
+    ``w`` holds (date, adj_close) of the winning row; a null close stays null. Only the
+    (ticker, day) pairs in ``wanted`` are reduced.
     """
     p = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(
         "ticker", utc_date(F.col("date")).alias("day"), "date", "adj_close"
     )
-    if wanted is not None:
-        p = p.join(F.broadcast(wanted), ["ticker", "day"], "left_semi")
+    p = p.join(wanted, ["ticker", "day"], "left_semi")
     return p.groupBy("ticker", "day").agg(F.max(F.struct("date", "adj_close")).alias("w"))
 
 
@@ -48,7 +40,6 @@ def attach_asof_prices(
     key_cols: list[str],
     ticker_col: str = "ticker",
     tolerance_days: int = DEFAULT_TOLERANCE_DAYS,
-    max_broadcast_keys: int = MAX_BROADCAST_PROBE_DAYS,
 ) -> DataFrame:
     """Add ``{name}_date`` and ``{name}_price`` for each named probe date to every key row.
 
@@ -69,9 +60,7 @@ def attach_asof_prices(
     )
     wanted = exploded.where(F.col("_day").isNotNull()).select(
         F.col("_ticker").alias("ticker"), F.col("_day").alias("day")).distinct()
-    # Broadcast the probe days only behind a size check; beyond it, reduce all prices.
-    small = max_broadcast_keys > 0 and wanted.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
-    daily = daily_closes(prices, wanted if small else None).select(
+    daily = daily_closes(prices, wanted).select(
         F.col("ticker").alias("_ticker"), F.col("day").alias("_day"), F.col("w").alias("_w")
     )
     joined = exploded.join(daily, ["_ticker", "_day"], "left")

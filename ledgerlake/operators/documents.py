@@ -23,6 +23,15 @@ FETCHED = StructType([
 ])
 
 
+# Documents are handed on in frames of about this many bytes.
+FRAME_BYTES = 32 << 20
+
+
+def spread(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal service requests over ``partitions`` tasks, by default the session's shuffle width: rows are small, calls slow."""
+    return rows.repartition(partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fetch_documents(pending: DataFrame, fetcher: Callable[[str], bytes], partitions: int | None = None) -> DataFrame:
     """Fetch bytes for every pending (ticker, accession_number, link) row.
 
@@ -30,22 +39,25 @@ def fetch_documents(pending: DataFrame, fetcher: Callable[[str], bytes], partiti
     holds the message). ``partitions`` spreads the calls over that many tasks.
     """
     rows = pending.select("ticker", "accession_number", "link")
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = spread(rows, partitions)
 
     def run(batches):
         import pandas as pd
 
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for t, a, link in zip(pdf["ticker"], pdf["accession_number"], pdf["link"]):
                 try:
                     data = fetcher(link)
                     data = bytes(data) if data is not None else b""
                     status = "ok" if len(data) >= MIN_DOWNLOAD_BYTES else "too_small"
                     out.append((t, a, link, data, len(data), status, None))
+                    held += len(data)
                 except Exception as exc:  # the row records the failure; the batch goes on
                     out.append((t, a, link, None, None, "error", f"{type(exc).__name__}: {exc}"))
+                if held > FRAME_BYTES:
+                    yield pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])
+                    out, held = [], 0
             yield pd.DataFrame(out, columns=[f.name for f in FETCHED.fields])
 
     return rows.mapInPandas(run, FETCHED)
@@ -92,8 +104,7 @@ def analyze_filings(docs: DataFrame, model: Callable[[bytes], object], partition
     anything else in the row's handling fails.
     """
     rows = docs.select("ticker", "accession_number", "content")
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = spread(rows, partitions)
 
     def run(batches):
         import pandas as pd
@@ -147,8 +158,7 @@ def assess_headlines(windows: DataFrame, model: Callable[[str, str, str, str], o
     rows = news_requests(windows).select(
         "ticker", "accession_number", F.col("start_date").cast("string").alias("start_date"),
         F.col("end_date").cast("string").alias("end_date"), "request")
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = spread(rows, partitions)
 
     def run(batches):
         import pandas as pd

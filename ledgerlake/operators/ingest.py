@@ -14,10 +14,10 @@ from ledgerlake.schemas import FILING_COLUMNS
 
 def in_poll_window(filed_at: Column) -> Column:
     """The filed instant lies in [polled_at - lookback_hours, polled_at]."""
-    polled = F.unix_seconds(F.col("polled_at"))
-    filed = F.unix_seconds(filed_at)
+    polled = F.unix_micros(F.col("polled_at"))
+    filed = F.unix_micros(filed_at)
     return F.coalesce(
-        (filed >= polled - F.col("lookback_hours").cast("long") * F.lit(3600)) & (filed <= polled), F.lit(False)
+        (filed >= polled - F.col("lookback_hours").cast("long") * F.lit(3_600_000_000)) & (filed <= polled), F.lit(False)
     )
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.xbrl import STRICT_JSON, is_json_object
 from ledgerlake.functions.keys import is_blank
 from ledgerlake.functions.numbers import finite_or_null, is_finite, text_to_double
 from ledgerlake.operators.asof import attach_asof_prices
@@ -230,9 +231,7 @@ RESPONSE_SCHEMA = "struct<" + ", ".join(f"{r}: string" for r in STATEMENT_RATIOS
 
 def parse_ratio_responses(responses: DataFrame) -> DataFrame:
     """Ten ratios read from each stored model response; anything but a strict JSON object gives nulls."""
-    t = F.regexp_replace(F.col("response"), r"^\s+|\s+$", "")
-    strict = t.startswith("{") & t.endswith("}") & F.json_object_keys(F.col("response")).isNotNull()
-    parsed = F.when(strict, F.from_json(F.col("response"), RESPONSE_SCHEMA, {"allowSingleQuotes": "false"}))
+    parsed = F.when(is_json_object(F.col("response")), F.from_json(F.col("response"), RESPONSE_SCHEMA, STRICT_JSON))
     return responses.select(
         "ticker", "accession_number", "requested_at",
         *[text_to_double(parsed[r]).alias(r) for r in STATEMENT_RATIOS],
@@ -296,3 +295,29 @@ def ratio_quantiles_by_sector(ratios: DataFrame, sectors: DataFrame, accuracy: i
         F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
     return q.select("sector", "ratio", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+
+
+def sector_ratio_trends(ratios: DataFrame, metadata: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Count, median and quartiles of each ratio per sector and calendar quarter of the report date.
+
+    A filing counts once, with its latest stored row; where several are latest, with the lowest finite value of each
+    ratio. Its sector is that of its latest filed metadata row, or 'Unclassified'. Quartiles come from mergeable
+    sketches, so no task holds all values of a sector.
+    """
+    version = F.struct("created_at", "report_end_date")
+    latest = ratios.groupBy(F.col("accession_number").alias("of_filing")).agg(F.max(version).alias("latest"))
+    one = (
+        ratios.join(latest, (F.col("accession_number") == F.col("of_filing")) & (version == F.col("latest")))
+        .groupBy("accession_number", "report_end_date")
+        .agg(*[F.min(F.when(is_finite(F.col(n)), F.col(n))).alias(n) for n in ALL_RATIOS])
+    )
+    named = F.when(F.col("Sector") != "", F.col("Sector"))
+    sectors = metadata.where(F.col("AccessionNumber").isNotNull()).groupBy(F.col("AccessionNumber").alias("accession_number")).agg(
+        F.min(F.struct(F.col("FiledDate").isNull().alias("undated"), (-F.unix_date("FiledDate")).alias("age"), named.isNull().alias("unnamed"), named.alias("sector"))).alias("s")
+    ).select("accession_number", "s.sector")
+    stacked = one.join(sectors, "accession_number", "left").select(
+        F.coalesce("sector", F.lit("Unclassified")).alias("sector"), F.trunc("report_end_date", "quarter").alias("quarter"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("ratio"), F.col(n).alias("v")) for n in ALL_RATIOS])).alias("x"),
+    ).select("sector", "quarter", "x.ratio", "x.v").where("v is not null")
+    q = stacked.groupBy("sector", "quarter", "ratio").agg(F.count("*").alias("n"), F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    return q.select("sector", "quarter", "ratio", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +107,15 @@ def download_filing_documents(spark: SparkSession, root: str, fetcher: Callable[
                               partitions: int | None = None, n: int | None = None) -> DataFrame:
     """Fetch missing PDFs, store the valid ones under their filing key and return one row per fetch.
 
-    Fetch results are written once to ``{out_root}/fetches`` and read back, so a retried
-    task never calls the service for rows already stored, and the stored bytes are the
-    ones recorded.
+    Fetch results are written once to a folder of this run below ``{out_root}/fetches`` and read
+    back, so the steps after that call no service, and the stored bytes are the ones recorded. A
+    task that is retried during that first write repeats its calls.
     """
     base = out_root.rstrip("/")
     fetched = fetch_documents_for(spark, root, fetcher, partitions, n)
-    fetched.write.mode("append").parquet(f"{base}/fetches")
-    got = spark.read.parquet(f"{base}/fetches")
+    run = f"{base}/fetches/run-{uuid.uuid4().hex}"
+    fetched.write.parquet(run)
+    got = spark.read.parquet(run)
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("pdfs", F.col("ticker"), F.col("accession_number"), "pdf").alias("path"), "content")
     written = artifacts.write_named_files(ok, base)
@@ -142,8 +144,9 @@ def generate_filing_reports(spark: SparkSession, root: str, model: Callable[[byt
                             partitions: int | None = None) -> DataFrame:
     """Write a filing report for every stored PDF without one; return one status row per PDF."""
     base = out_root.rstrip("/")
-    analyze_filings_for(spark, root, model, partitions).write.mode("append").parquet(f"{base}/filing-analysis-runs")
-    got = spark.read.parquet(f"{base}/filing-analysis-runs")
+    run = f"{base}/filing-analysis-runs/run-{uuid.uuid4().hex}"
+    analyze_filings_for(spark, root, model, partitions).write.parquet(run)
+    got = spark.read.parquet(run)
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("filing-analysis", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))
@@ -165,8 +168,9 @@ def generate_news_reports(spark: SparkSession, root: str, model: Callable[[str,
                           out_root: str, partitions: int | None = None) -> DataFrame:
     """Write a news report for every filing without one; failed calls are recorded, not stored as reports."""
     base = out_root.rstrip("/")
-    assess_headlines_for(spark, root, model, partitions).write.mode("append").parquet(f"{base}/headline-runs")
-    got = spark.read.parquet(f"{base}/headline-runs")
+    run = f"{base}/headline-runs/run-{uuid.uuid4().hex}"
+    assess_headlines_for(spark, root, model, partitions).write.parquet(run)
+    got = spark.read.parquet(run)
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("headline-assessment", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))

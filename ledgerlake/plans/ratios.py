@@ -117,8 +117,9 @@ def run_calculate_ratios(spark: SparkSession, root: str, target: str,
     f = filing_ops.canonical_filings(read_table(spark, root, "filing_metadata"))
     n_pending = ratio_candidates(f).join(
         stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti").count()
+    before = stored.count()
     append_table(spark, rows, target, schemas.FINANCIAL_RATIOS, schemas.RATIO_REQUIRED)
-    written = spark.read.parquet(target).where(F.col("created_at") == F.lit(filing_ops.as_utc(created_at))).count()
+    written = spark.read.parquet(target).count() - before
     return {"pending": n_pending, "processed": written, "skipped_all_null": n_pending - written, "failed": 0}
 
 
@@ -166,3 +167,8 @@ def pending_ratios(spark: SparkSession, root: str) -> DataFrame:
     stored = read_table(spark, root, "financial_ratios").select(F.col("accession_number").alias("AccessionNumber")).where(
         F.col("AccessionNumber").isNotNull())
     return meta.join(stored, "AccessionNumber", "left_anti").select("Ticker", "ReportEndDate", "FiledDate", "AccessionNumber")
+
+
+def sector_ratio_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Median and quartiles of each stored ratio per sector and report quarter."""
+    return ro.sector_ratio_trends(read_table(spark, root, "financial_ratios"), read_table(spark, root, "filing_metadata"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.keys import is_ascii
+from ledgerlake.functions.keys import clean_accession, is_ascii
 from ledgerlake.operators import filings as filing_ops
 from ledgerlake.operators import prior as prior_ops
 from ledgerlake.operators import statements as st
@@ -143,8 +143,9 @@ def _extraction_status(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_statements(spark: SparkSession, root: str) -> DataFrame:
     """Consolidated long statement values of pending filings whose document is usable."""
-    ok = _extraction_status(spark, root).where(F.col("status") == "processed").select("accession_number")
-    return st.build_statements(_docs(spark, root)).join(ok, "accession_number", "left_semi")
+    todo = pending_statements(spark, root).where(is_ascii(F.col("ticker")) & is_ascii(F.col("accession_number")))
+    docs = _docs(spark, root).withColumn("accession_number", clean_accession(F.col("accession_number")))
+    return st.build_statements(docs.join(todo.select("accession_number"), "accession_number", "left_semi"))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -217,3 +218,26 @@ def run_extract_statements(spark: SparkSession, root: str, out_root: str) -> dic
     summary = run_summary(spark, root).first().asDict()
     summary.update({"files_written": stored, "filing_snapshot": snap})
     return summary
+
+
+BACKLOG_STATES = ("no_document", "unreadable", "no_statements", "ready")
+
+
+def extraction_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Why each filing without statement files has none: its XBRL is missing, unusable or ready to extract.
+
+    The state is that of the latest fetched document; of several latest, the one nearest to 'ready'.
+    """
+    todo = pending_statements(spark, root)
+    docs = _docs(spark, root).withColumn("accession_number", clean_accession(F.col("accession_number")))
+    scanned = xbrl.scan_xbrl(docs.join(todo.select("accession_number"), "accession_number", "left_semi"))
+    usable = F.col("has_income") | F.col("has_balance") | F.col("has_cashflow")
+    state = F.when(~F.col("valid"), F.lit(1)).when(~usable, F.lit(2)).otherwise(F.lit(3))
+    fetched = scanned.groupBy("accession_number").agg(
+        F.max(F.struct("fetched_at", state.alias("state"))).alias("last"), F.countDistinct("fetched_at").alias("fetches")
+    )
+    names = F.array(*map(F.lit, BACKLOG_STATES))
+    return todo.join(fetched, "accession_number", "left").select(
+        "accession_number", "ticker", names[F.coalesce("last.state", F.lit(0))].alias("state"),
+        F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"), F.col("last.fetched_at").alias("last_fetched_at"),
+    )

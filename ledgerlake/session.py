@@ -29,12 +29,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when the
-    session names none, as in a local test run, a fresh folder is created and set.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A local session that
+    names none gets a fresh folder. On a cluster, where a local folder would scatter the files
+    over the machines, a missing setting is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="ledgerlake-")
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,6 +78,23 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns of the table at ``path``, none when nothing is stored there yet. Any other read error is raised."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
+        raise
+
+
+def latest_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current version of a table that is kept as snapshots: the rows of its newest one."""
+    every = spark.read.option("basePath", table_root).option("inferSchema", "false").parquet(table_root)
+    newest = every.agg(F.max("snapshot")).first()[0]
+    return every.where(F.col("snapshot") == newest).drop("snapshot")
+
+
 def check_columns(df: DataFrame, target: StructType, required: list[str] | None = None) -> None:
     """Raise when ``df`` lacks a column of the target schema or a required value is null-typed away."""
     missing = [f.name for f in target.fields if f.name not in df.columns]
@@ -97,20 +115,18 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, target: StructTy
     """Append rows to a Parquet table after checking both the rows and the existing table.
 
     The rows must carry every target column. When the table already exists its own
-    columns must include every target column too, else the append is refused.
+    columns must include every target column too, else the append is refused. A null in a
+    ``required`` column fails the write, and nothing is added.
     """
     check_columns(df, target, required)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
-    if existing is not None:
-        lacking = [f.name for f in target.fields if f.name not in existing.columns]
+    existing = stored_columns(spark, path)
+    if existing:
+        lacking = [f.name for f in target.fields if f.name not in existing]
         if lacking:
             raise ValueError(f"target table at {path} lacks expected columns: {lacking}")
     out = conform(df, target)
     for name in required or []:
-        out = out.where(F.col(name).isNotNull())
+        out = out.withColumn(name, F.coalesce(name, F.raise_error(F.lit(f"null in required column {name}")).cast(target[name].dataType)))
     out.write.mode("append").parquet(path)
 
 

@@ -36,9 +36,9 @@ DOC_SCHEMA = (
 def is_json_object(body: Column) -> Column:
     """The whole text is one JSON object (nothing before or after it)."""
     t = F.regexp_replace(body, r"^\s+|\s+$", "")
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.json_object_keys(body).isNotNull(), F.lit(False)
-    )
+    # As the only item of a list, text that goes on after the object no longer parses.
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT_JSON)) == 1
+    return F.coalesce(t.startswith("{") & t.endswith("}") & alone, F.lit(False))
 
 
 def parse_document(body: Column) -> Column:
@@ -267,10 +267,10 @@ def _compact(v) -> str:
     if isinstance(v, dict):
         import json
 
-        return "{" + ",".join(json.dumps(k) + ":" + _compact(x) for k, x in v.items()) + "}"
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
     import json
 
-    return json.dumps(v)
+    return json.dumps(v, ensure_ascii=False)
 
 
 def _leaves(node, path, out):
@@ -323,6 +323,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
                     accs.append(acc)
                     paths.append(p)
                     vals.append(v)
-            yield pd.DataFrame({"accession_number": accs, "path": paths, "value": vals})
+            if accs:
+                yield pd.DataFrame({"accession_number": accs, "path": paths, "value": vals})
 
     return latest.mapInPandas(run, FLAT)

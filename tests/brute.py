@@ -82,16 +82,6 @@ def snapshots(filings, files, null_overwrites=False):
     return out
 
 
-def concept_name(key, pos):
-    n = key.strip()
-    n = re.sub(r"\s*[:/\\(),%.]+\s*", "_", n)
-    n = re.sub(r"\s+", "_", n)
-    n = re.sub(r"[^A-Za-z0-9_]", "", n).lower().strip("_")
-    if n and (n[0].isdigit() or n in ("select", "from", "where")):
-        n = "col_" + n
-    return n or f"col_{pos}"
-
-
 class Num(str):
     """A JSON number, kept as written."""
 
@@ -150,10 +140,10 @@ def facts(doc):
     return out
 
 
-def consolidate(fact_rows):
+def consolidate(fact_rows, concept_of):
     groups = {}
     for f in fact_rows:
-        c = concept_name(f["raw_key"], f["key_position"]).split("_")[0]
+        c = concept_of[f["statement"], f["raw_key"]]
         groups.setdefault((f["statement"], c), []).append(f)
     out = {}
     for key, fs in groups.items():

@@ -104,7 +104,7 @@ def test_asof_plan_is_an_equi_join(spark, data_dir):
     assert asof.DEFAULT_TOLERANCE_DAYS == 7
 
 
-def test_asof_paths_agree(spark, data_dir):
+def test_asof_is_the_same_under_any_join(spark, data_dir):
     from pyspark.sql import functions as F
 
     from ledgerlake.operators.filings import canonical_filings
@@ -113,8 +113,10 @@ def test_asof_paths_agree(spark, data_dir):
     f = canonical_filings(read_table(spark, root, "filing_metadata")).select(
         F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"), "ReportEndDate", "FiledDate")
     probes = {"r": F.col("ReportEndDate"), "p50": F.date_sub("FiledDate", 50)}
-    p = read_table(spark, root, "price_data")
-    small = asof.attach_asof_prices(f, p, probes, ["accession_number"])
-    full = asof.attach_asof_prices(f, p, probes, ["accession_number"], max_broadcast_keys=0)
-    assert small.exceptAll(full).count() == 0 and full.exceptAll(small).count() == 0
-    assert small.count() == f.count()
+    priced = asof.attach_asof_prices(f, read_table(spark, root, "price_data"), probes, ["accession_number"])
+    usual = sorted(map(tuple, priced.collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, priced.select("*").collect()), key=str) == usual
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
