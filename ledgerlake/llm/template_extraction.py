@@ -7,6 +7,7 @@ written for one page. Classes nest as their elements do, and leave slots. The sl
 those of menus, notices and the like are told by the elements around them.
 
 Vectors are compared by a sum of hashes, so a host with many pages is added up in parts and never meets in one task.
+Its pages are joined with their template in ``HOST_PARTS`` parts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ledgerlake.llm.tables import corpus_table
 
 LEAST_PAGES = 8
 LEAST_SHARE = 0.8
+HOST_PARTS = 64
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|</?([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -138,7 +140,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
     source = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     templates = template_texts(source.select(F.col("page_id").cast("long").alias("page_id"), "host", "html"))
-    joined = source.join(templates, F.col("host") == F.col("of_host"), "left").select("page_id", "url", "html", "template")
+    parted = source.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)))
+    templates = templates.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    own = (F.col("host") == F.col("of_host")) & (F.col("part") == F.col("of_part"))
+    joined = parted.join(templates, own, "left").select("page_id", "url", "html", "template")
     kinds = {f.name: f.dataType.simpleString() for f in joined.schema.fields}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
