@@ -73,7 +73,7 @@ def status_summary(results: DataFrame, job: str) -> DataFrame:
     """One row per job: rows checked, ``ok`` rows, and a count per non-ok status (as a map)."""
     per = results.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy().agg(
-        F.sum("n").alias("checked"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("checked"),
         F.coalesce(F.sum(F.when(F.col("status") == "ok", F.col("n"))), F.lit(0)).alias("processed"),
         F.map_from_entries(F.collect_list(F.when(F.col("status") != "ok", F.struct("status", "n")))).alias("failed_by_status"),
     ).select(F.lit(job).alias("job"), "checked", "processed", "failed_by_status",

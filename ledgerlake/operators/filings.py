@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import iso_instant, leading_date
@@ -156,36 +156,29 @@ def new_filings(hits: DataFrame, metadata: DataFrame) -> DataFrame:
 def latest_filings(metadata: DataFrame, n: int = 100) -> DataFrame:
     """The newest n canonical filings (0 = all), ranked by FiledDate desc nulls last, Ticker, accession.
 
-    A global top-k: with n > 0 Spark plans ``TakeOrderedAndProject`` (per-partition top n,
-    then a merge), so nothing larger than n rows meets in one task.
+    A filing's rank adds up the filings of later dates, those of lower tickers on its own date and its
+    place among its ticker's filings of that date. Only counts are ordered over all dates, one row each,
+    so no task sorts the whole table.
     """
     f = canonical_filings(metadata).select(
         F.col("Ticker").alias("ticker"), F.col("AccessionNumber").alias("accession_number"),
         F.col("FiledDate").alias("filed_date"),
     )
-    order = [F.col("filed_date").desc_nulls_last(), F.col("ticker").asc(), F.col("accession_number").asc()]
     if n and n > 0:
-        from pyspark.sql import Window
-
-        top = f.orderBy(*order).limit(n)
-        return top.select(
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            "ticker", "accession_number", "filed_date",
-        )
-    return ranked(f.orderBy(*order), "rank").select("rank", "ticker", "accession_number", "filed_date")
-
-
-def ranked(sorted_df: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a globally sorted DataFrame 1..N without moving them to one task.
-
-    ``zipWithIndex`` counts rows per range partition, then numbers each partition from its
-    offset, so the ranking stays distributed.
-    """
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    schema = StructType(sorted_df.schema.fields + [StructField(name, IntegerType(), False)])
-    rdd = sorted_df.rdd.zipWithIndex().map(lambda ri: tuple(ri[0]) + (ri[1] + 1,))
-    return sorted_df.sparkSession.createDataFrame(rdd, schema)
+        f = f.orderBy(F.col("filed_date").desc_nulls_last(), "ticker", "accession_number").limit(n)
+
+    def sum_before(count: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    counts = f.groupBy(F.col("filed_date").alias("date"), F.col("ticker").alias("of")).agg(F.count("*").alias("own"))
+    dates = counts.groupBy(F.col("date").alias("on")).agg(F.sum("own").alias("filed")).select(
+        "on", sum_before("filed", Window.orderBy(F.col("on").desc_nulls_last())).alias("later"))
+    before = counts.withColumn("lower", sum_before("own", Window.partitionBy("date").orderBy("of"))).join(
+        dates, F.col("date").eqNullSafe(F.col("on")))
+    place = F.row_number().over(Window.partitionBy("filed_date", "ticker").orderBy("accession_number"))
+    return f.withColumn("place", place).join(
+        before, F.col("filed_date").eqNullSafe(F.col("date")) & (F.col("ticker") == F.col("of"))
+    ).select((F.col("later") + F.col("lower") + F.col("place")).cast("int").alias("rank"), "ticker", "accession_number", "filed_date")
 
 
 def news_windows(metadata: DataFrame, days: int = 30) -> DataFrame:

@@ -96,6 +96,15 @@ def filing_report_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ enrichment runs
 
 
+def _recorded(spark: SparkSession, results: DataFrame, base: str, job: str) -> DataFrame:
+    """Write a run's results once to a folder of its own, add its counts to ``{base}/run-summaries`` and read the results back."""
+    run = f"{base}/{job}-runs/run-{uuid.uuid4().hex}"
+    results.write.parquet(run)
+    got = spark.read.parquet(run)
+    docs_ops.status_summary(got, job).withColumn("run", F.lit(run)).write.mode("append").parquet(f"{base}/run-summaries")
+    return got
+
+
 def fetch_documents_for(spark: SparkSession, root: str, fetcher: Callable[[str], bytes],
                         partitions: int | None = None, n: int | None = None) -> DataFrame:
     """Fetch a PDF for every stored filing that lacks one (optionally the newest ``n``)."""
@@ -107,15 +116,12 @@ def download_filing_documents(spark: SparkSession, root: str, fetcher: Callable[
                               partitions: int | None = None, n: int | None = None) -> DataFrame:
     """Fetch missing PDFs, store the valid ones under their filing key and return one row per fetch.
 
-    Fetch results are written once to a folder of this run below ``{out_root}/fetches`` and read
-    back, so the steps after that call no service, and the stored bytes are the ones recorded. A
+    Fetch results are written once to a folder of this run below ``{out_root}/download-runs`` and
+    read back, so the steps after that call no service, and the stored bytes are the ones recorded. A
     task that is retried during that first write repeats its calls.
     """
     base = out_root.rstrip("/")
-    fetched = fetch_documents_for(spark, root, fetcher, partitions, n)
-    run = f"{base}/fetches/run-{uuid.uuid4().hex}"
-    fetched.write.parquet(run)
-    got = spark.read.parquet(run)
+    got = _recorded(spark, fetch_documents_for(spark, root, fetcher, partitions, n), base, "download")
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("pdfs", F.col("ticker"), F.col("accession_number"), "pdf").alias("path"), "content")
     written = artifacts.write_named_files(ok, base)
@@ -134,19 +140,17 @@ def analyze_filings_for(spark: SparkSession, root: str, model: Callable[[bytes],
     t, a, ok = artifacts.pdf_keys(F.col("path"))
     pdfs = _t(spark, root, "filing_pdfs").where(ok).select(t.alias("ticker"), a.alias("accession_number"), "content",
                                                           "modificationTime", "length")
-    latest = pdfs.groupBy("ticker", "accession_number").agg(
+    work = pdfs.join(todo.select("ticker", "accession_number"), ["ticker", "accession_number"], "left_semi")
+    latest = work.groupBy("ticker", "accession_number").agg(
         F.max_by("content", F.struct("modificationTime", "length")).alias("content"))
-    work = latest.join(todo.select("ticker", "accession_number"), ["ticker", "accession_number"], "left_semi")
-    return docs_ops.analyze_filings(work, model, partitions)
+    return docs_ops.analyze_filings(latest, model, partitions)
 
 
 def generate_filing_reports(spark: SparkSession, root: str, model: Callable[[bytes], object], out_root: str,
                             partitions: int | None = None) -> DataFrame:
     """Write a filing report for every stored PDF without one; return one status row per PDF."""
     base = out_root.rstrip("/")
-    run = f"{base}/filing-analysis-runs/run-{uuid.uuid4().hex}"
-    analyze_filings_for(spark, root, model, partitions).write.parquet(run)
-    got = spark.read.parquet(run)
+    got = _recorded(spark, analyze_filings_for(spark, root, model, partitions), base, "filing-report")
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("filing-analysis", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))
@@ -168,9 +172,7 @@ def generate_news_reports(spark: SparkSession, root: str, model: Callable[[str,
                           out_root: str, partitions: int | None = None) -> DataFrame:
     """Write a news report for every filing without one; failed calls are recorded, not stored as reports."""
     base = out_root.rstrip("/")
-    run = f"{base}/headline-runs/run-{uuid.uuid4().hex}"
-    assess_headlines_for(spark, root, model, partitions).write.parquet(run)
-    got = spark.read.parquet(run)
+    got = _recorded(spark, assess_headlines_for(spark, root, model, partitions), base, "news-report")
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("headline-assessment", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))

@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A CSV field: a quoted value (doubled quotes inside) or plain text up to the next comma.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*)'
+
+# A CSV record: its fields up to a line break outside quotes.
+_RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|[^,\n]*)'
+_RECORD = rf"{_RECORD_FIELD}(?:,{_RECORD_FIELD})*+"
 
 
 def csv_fields(line: Column) -> Column:
@@ -39,12 +43,14 @@ def csv_pairs(files: DataFrame, keep: list[str], outer: bool = False) -> DataFra
     only a header gives null values. An empty body gives no row, or, with ``outer``, one
     row with null ``column_name`` so the file itself is still seen.
     """
-    lines = files.select(*keep, F.split(F.regexp_replace("body", r"\r\n", "\n"), "\n").alias("_lines"))
-    has_header = F.length(F.col("_lines")[0]) > 0
+    def record(pattern: str) -> Column:
+        return F.regexp_replace(F.regexp_extract("body", pattern, 1), r"\r\z", "")
+
+    lines = files.select(*keep, record(rf"\A({_RECORD})").alias("_first"), record(rf"\A{_RECORD}\r?\n({_RECORD})").alias("_second"))
     paired = lines.select(
         *keep,
-        F.when(has_header, csv_fields(F.col("_lines")[0])).alias("_header"),
-        csv_fields(F.try_element_at("_lines", F.lit(2))).alias("_values"),
+        F.when(F.length("_first") > 0, csv_fields(F.col("_first"))).alias("_header"),
+        csv_fields(F.col("_second")).alias("_values"),
     )
     explode = F.posexplode_outer if outer else F.posexplode
     out = paired.select(*keep, explode("_header").alias("_i", "column_name"), "_values")

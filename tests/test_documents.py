@@ -96,6 +96,19 @@ def test_statement_csvs(spark, root):
                     ("balance", "h1"): None, ("balance", "h2"): None}
 
 
+def test_csv_values_with_line_breaks(spark):
+    from ledgerlake.sources.statement_files import scan_statement_csvs
+
+    bodies = {
+        "a": 'x,"y\nz",w\r\n"one\ntwo","say ""hi""",3\r\n', "b": 'x,y\n5" pipe,2\nlater,row\n', "c": "x\n", "d": "", "e": 'x\n"' + 'q""' * 9000 + '"',
+    }  # made up for the test
+    files = spark.createDataFrame([(f"s3://s/income/{k}.csv", v) for k, v in bodies.items()], "path string, body string")
+    rows = [(r["path"][-5], r["column_name"], r["value"]) for r in scan_statement_csvs(files).collect()]
+    assert sorted(rows, key=lambda r: r[:2]) == [
+        ("a", "w", "3"), ("a", "x", "one\ntwo"), ("a", "y\nz", 'say "hi"'), ("b", "x", '5" pipe'), ("b", "y", "2"), ("c", "x", None), ("e", "x", 'q"' * 9000),
+    ]
+
+
 def test_statement_uris(spark, root):
     rows = {r["AccessionNumber"]: r for r in statement_jobs.attach_statement_uris(spark, root).collect()}
     assert rows["1"]["CashFlowURI"] == "s3://s/cashflow/AAA_1.csv"
@@ -118,6 +131,8 @@ def test_fetch_and_store(spark, tmp_path):
     assert got["1"]["status"] == "ok" and got["1"]["stored"]
     assert got["2"]["status"] == "error" and "down" in got["2"]["error"] and not got["2"]["stored"]
     assert open(tmp_path / "o" / "pdfs" / "A_1.pdf", "rb").read() == stub_fetch("https://x/ok")
+    summary = spark.read.parquet(str(tmp_path / "o" / "run-summaries")).first()
+    assert (summary["job"], summary["checked"], summary["processed"], dict(summary["failed_by_status"])) == ("download", 2, 1, {"error": 1})
 
 
 def test_analyze_and_news_statuses(spark, root):
@@ -228,3 +243,15 @@ def test_named_files_under_a_file_uri(spark, tmp_path):
     rows = write_named_files(df, "file:" + str(tmp_path / "uri")).collect()
     assert [(r["path"], r["length"]) for r in rows] == [("x/a.txt", 5)]
     assert (tmp_path / "uri" / "x" / "a.txt").read_text() == "hello"
+
+
+def test_latest_filings_ranks_ties_and_missing_dates(spark):
+    from ledgerlake.operators.filings import latest_filings
+    from ledgerlake.schemas import FILING_METADATA
+
+    rows = [("B", "3", D(2024, 5, 1)), ("A", "9", D(2024, 5, 1)), ("A", "10", D(2024, 5, 1)), ("C", "1", D(2024, 6, 1)), ("A", "7", None), ("B", "2", None)]
+    stored = spark.createDataFrame([filing(Ticker=t, AccessionNumber=a, FiledDate=d) for t, a, d in rows], FILING_METADATA)
+    wanted = ["1", "10", "9", "3", "7", "2"]
+    for n, expected in ((0, wanted), (4, wanted[:4]), (100, wanted)):
+        got = sorted((r["rank"], r["accession_number"]) for r in latest_filings(stored, n).collect())
+        assert got == list(enumerate(expected, 1))
