@@ -15,16 +15,22 @@ SHARDS = 8
 SYMBOL_BYTES = (5, 4, 2, 1)
 
 
+def _names(values: np.ndarray, count: int, stride: int, bits: int) -> np.ndarray | None:
+    """16-bit numbers, in their order, for every ``count`` values at ``stride`` on a circle; None if there are too many."""
+    packed = np.zeros(len(values), np.uint64)
+    for k in range(count):
+        packed = packed << np.uint64(bits) | np.roll(values, -k * stride)
+    different, names = np.unique(packed, return_inverse=True)
+    return names.astype(np.uint16) if len(different) <= 1 << 16 else None
+
+
 def _symbols(text: np.ndarray, width: int) -> tuple[np.ndarray, int]:
     """16-bit symbols for the bytes at and after each position of a cyclic text, as many at a time as 16 bits can number."""
     for size in SYMBOL_BYTES:
-        if width % size == 0:
-            packed = np.zeros(len(text), np.int64)
-            for k in range(size):
-                packed = packed << 8 | np.roll(text, -k)
-            values, symbols = np.unique(packed, return_inverse=True)
-            if len(values) <= 1 << 16:
-                return symbols.astype(np.uint16), size
+        symbols = _names(text, size, 1, 8) if width % size == 0 else None
+        if symbols is not None:
+            longer = _names(symbols, 4, size, 16) if width % (4 * size) == 0 else None
+            return (symbols, size) if longer is None else (longer, 4 * size)
     raise AssertionError("single bytes always fit")
 
 

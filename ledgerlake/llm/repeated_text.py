@@ -6,8 +6,8 @@ before in the same one) is repeated. Whole copies of a text are found by their d
 1. Each window of ``WIDTH`` bytes is named by the least hash of the short grams in it. Consecutive windows mostly
    share that anchor. Equal windows have equal anchors, so text whose anchors occur once cannot repeat.
 2. Runs of windows with a repeated anchor are dealt out by anchor. All equal windows meet there.
-3. Each bucket merges the Burrows-Wheeler transforms of its shards (``merged_bwt``). In every interval of
-   equal windows the earliest one stays.
+3. Each bucket merges the Burrows-Wheeler transforms of its shards (``merged_bwt``), some anchors at a time, so that
+   they fit a processor's cache. In every interval of equal windows the earliest one stays.
 
 A task passes on a run that it meets many times once only, so passages with many copies don't pile up.
 """
@@ -30,6 +30,7 @@ WIDTH = 100
 GRAM = 32
 BUCKET_BYTES = 2 << 20
 LEAST_BUCKETS = 64
+PORTION_BYTES = 48 << 10
 
 
 def _sliding(reduce: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -139,46 +140,55 @@ def repeated_anchors(texts: DataFrame, buckets: int, width: int = WIDTH) -> Data
     return posted.groupBy("bucket").applyInArrow(meet, "name bigint, anchors binary")
 
 
-RUN_COLUMNS = ("docs", "starts", "runs", "text")
+RUN_COLUMNS = {"docs": np.int64, "starts": np.int32, "runs": np.int32, "groups": np.uint8}
 
 
-def _repeated_starts(doc: np.ndarray, start: np.ndarray, run: np.ndarray, text: bytes, width: int) -> tuple[np.ndarray, ...]:
-    """Repeated window starts as (doc, first, end), among strings of ``run`` windows each, laid end to end in ``text``."""
+def _merged_starts(doc: np.ndarray, start: np.ndarray, run: np.ndarray, strings: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """Repeated window starts as (doc, first, end), among different strings of ``run`` windows each."""
+    joined, size = np.frombuffer(b"".join(strings), np.uint8), run + width - 1
+    begin = np.cumsum(size) - size
+    wanted = np.searchsorted(begin, np.linspace(0, len(joined), SHARDS + 1)[1:-1])
+    place, opens = repeated_windows(joined, np.unique(np.append(0, begin[np.minimum(wanted, len(begin) - 1)])), width)
+    string = np.repeat(np.arange(len(run)), size)[place]
+    offset = place - begin[string]
+    _, number = np.unique(doc, return_inverse=True)
+    inside = offset < run[string]
+    when = np.where(inside, (number << 40 | start)[string] + offset, np.iinfo(np.int64).max)
+    earliest = np.minimum.reduceat(when, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    again = np.zeros(len(joined) + 1, np.int8)
+    again[place[inside & (when > earliest)]] = 1
+    edge = np.diff(again, prepend=np.int8(0))
+    low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    of = np.searchsorted(begin, low, "right") - 1
+    return doc[of], start[of] + low - begin[of], start[of] + high - begin[of]
+
+
+def _repeated_starts(doc: np.ndarray, start: np.ndarray, run: np.ndarray, group: np.ndarray, text: bytes, width: int) -> tuple[np.ndarray, ...]:
+    """Repeated window starts as (doc, first, end), among strings of ``run`` windows each, laid end to end in ``text``.
+
+    Strings of different groups have no window in common. Whole groups are merged together up to about ``PORTION_BYTES``.
+    """
     length = run + width - 1
     end = np.cumsum(length)
     strings = [text[a:b] for a, b in zip((end - length).tolist(), end.tolist())]
     earliest: dict[bytes, int] = {}
-    order = np.lexsort((start, doc))
     first_of = np.empty(len(run), np.int64)
-    for k in order.tolist():
+    for k in np.lexsort((start, doc)).tolist():
         first_of[k] = earliest.setdefault(strings[k], k)
     copy = first_of != np.arange(len(run))
     out = [(doc[copy], start[copy], (start + run)[copy])]
     kept = np.flatnonzero(~copy)
-    if len(kept):
-        joined = np.frombuffer(b"".join([strings[k] for k in kept.tolist()]), np.uint8)
-        size, runs = length[kept], run[kept]
-        begin = np.cumsum(size) - size
-        wanted = np.searchsorted(begin, np.linspace(0, len(joined), SHARDS + 1)[1:-1])
-        place, opens = repeated_windows(joined, np.unique(np.append(0, begin[np.minimum(wanted, len(begin) - 1)])), width)
-        string = np.repeat(np.arange(len(kept)), size)[place]
-        offset = place - begin[string]
-        _, number = np.unique(doc[kept], return_inverse=True)
-        inside = offset < runs[string]
-        when = np.where(inside, number[string] << 40 | start[kept][string] + offset, np.iinfo(np.int64).max)
-        earliest_when = np.minimum.reduceat(when, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-        again = np.zeros(len(joined) + 1, np.int8)
-        again[place[inside & (when > earliest_when)]] = 1
-        edge = np.diff(again, prepend=np.int8(0))
-        low, high = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        of = np.searchsorted(begin, low, "right") - 1
-        out.append((doc[kept][of], start[kept][of] + low - begin[of], start[kept][of] + high - begin[of]))
+    kept = kept[np.argsort(group[kept], kind="stable")]
+    begin = np.cumsum(length[kept]) - length[kept]
+    portion = begin[np.searchsorted(group[kept], group[kept])] // PORTION_BYTES
+    for own in np.split(kept, np.flatnonzero(np.diff(portion)) + 1):
+        out.append(_merged_starts(doc[own], start[own], run[own], [strings[k] for k in own.tolist()], width))
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
 def repeated_starts(texts: DataFrame, buckets: int, width: int = WIDTH) -> DataFrame:
     """``doc_id`` with packed ``firsts`` and ``ends`` of repeated window starts. ``texts`` has ``doc_id``, ``text`` and lists of packed ``anchors``."""
-    names = ["bucket", *RUN_COLUMNS]
+    names = ["bucket", *RUN_COLUMNS, "text"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs with a repeated anchor by bucket. Of equal strings in a batch the earliest goes on; the others are known to repeat it."""
@@ -203,30 +213,29 @@ def repeated_starts(texts: DataFrame, buckets: int, width: int = WIDTH) -> DataF
                         if other is not None:
                             settled.append(max(mine, other))
             keys = np.array([a for a, _ in best], np.uint64)
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            bucket, group = (keys % np.uint64(buckets)).astype(np.int64), keys // np.uint64(buckets) % np.uint64(256)
             order = np.argsort(bucket, kind="stable")
             strings, spots = [s for _, s in best], np.array(list(best.values()), np.int64).reshape(-1, 3)
             ends = np.searchsorted(bucket[order], np.arange(1, buckets + 1))
-            packed = _split_rows([*spots[order].T], ends)
+            packed = _split_rows([c.astype(kind) for c, kind in zip((*spots[order].T, group[order]), RUN_COLUMNS.values())], ends)
             joined = pa.array([b"".join([strings[k] for k in order[a:b].tolist()]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed, joined], names=names).filter(_has_rows(ends))
             done = np.array(settled, np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - batch.num_rows % buckets], pa.int32()), *(pa.array([b], pa.binary()) for b in (*(c.tobytes() for c in done.T), b""))], names=names
-            )
+            told = [*(c.astype(kind).tobytes() for c, kind in zip(done.T, RUN_COLUMNS.values())), b"", b""]
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - batch.num_rows % buckets], pa.int32()), *(pa.array([b], pa.binary()) for b in told)], names=names)
 
     def merge(bucket: tuple, table: pa.Table) -> pa.Table:
-        doc, start, run = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in RUN_COLUMNS[:3])
+        doc, start, run, group = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind).astype(np.int64) for c, kind in RUN_COLUMNS.items())
         if bucket[0].as_py() < 0:
             found = doc, start, start + run
         elif len(run):
-            found = _repeated_starts(doc, start, run, b"".join(table.column("text").to_pylist()), width)
+            found = _repeated_starts(doc, start, run, group, b"".join(table.column("text").to_pylist()), width)
         else:
             found = doc, start, run
         owners, packed = _by_owner(*found)
         return pa.table({"doc_id": pa.array(owners, pa.int64()), "firsts": packed[0], "ends": packed[1]})
 
-    dealt = texts.select("doc_id", "text", "anchors").mapInArrow(deal, "bucket int, " + ", ".join(f"{c} binary" for c in RUN_COLUMNS))
+    dealt = texts.select("doc_id", "text", "anchors").mapInArrow(deal, "bucket int, " + ", ".join(f"{c} binary" for c in names[1:]))
     return dealt.groupBy("bucket").applyInArrow(merge, "doc_id bigint, firsts binary, ends binary")
 
 
