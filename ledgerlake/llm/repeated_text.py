@@ -41,9 +41,12 @@ def _sliding(reduce: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return reduce(values[:length - size], values[size - length:]) if length < size else values
 
 
-def anchor_runs(texts: TextSlice, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchor_runs(texts: TextSlice, buckets: int, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of window starts with one anchor: the anchor, the first and the end position of the starts, and whether
-    the anchor may occur in the run twice (so that the run may repeat itself)."""
+    the anchor may occur in the run twice (so that the run may repeat itself).
+
+    An anchor keeps 32 bits besides its bucket. Different ones that then agree cost a comparison, never a repeat.
+    """
     none = np.zeros(0, np.int64)
     if len(texts.buffer) < width:
         return none.astype(np.uint64), none, none, none.astype(bool)
@@ -68,7 +71,7 @@ def anchor_runs(texts: TextSlice, width: int = WIDTH) -> tuple[np.ndarray, np.nd
     stops = np.flatnonzero(np.append(differs | ~valid, True))
     end = stops[np.searchsorted(stops, first, "right")]
     twice = np.searchsorted(anchors[close + 1], end + grams - 1) > np.searchsorted(anchors[close], first)
-    return least[first], first, end, twice | (end - first > grams)
+    return least[first] % np.uint64(buckets << 32), first, end, twice | (end - first > grams)
 
 
 def _split_rows(values: list[np.ndarray], ends: np.ndarray) -> list[pa.Array]:
@@ -96,7 +99,7 @@ def repeated_anchors(texts: DataFrame, buckets: int, width: int = WIDTH) -> Data
         for batch in batches:
             names, keys, owners = batch.column(0).to_numpy(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for part in text_slices(batch.column(1)):
-                anchor, first, _, twice = anchor_runs(part, width)
+                anchor, first, _, twice = anchor_runs(part, buckets, width)
                 own = names[part.first_row + np.searchsorted(part.starts, first, "right") - 1]
                 new = np.isin(own, [n for n in np.unique(own).tolist() if n not in seen])
                 rows, at = np.unique(own[new], return_index=True)
@@ -118,14 +121,18 @@ def repeated_anchors(texts: DataFrame, buckets: int, width: int = WIDTH) -> Data
             bucket = (key % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(1, buckets + 1))
-            packed = _split_rows([key[order], owner[order]], ends)
+            packed = _split_rows([(key[order] // np.uint64(buckets)).astype(np.uint32), owner[order]], ends)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *packed], schema=schema).filter(_has_rows(ends))
             yield pa.RecordBatch.from_arrays([pa.array([-1 - batch.num_rows % buckets], pa.int32()), *(pa.array([t], pa.binary()) for t in told)], schema=schema)
 
     def meet(bucket: tuple, table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table.column("anchors").to_pylist()), np.uint64)
+        number, packed = bucket[0].as_py(), b"".join(table.column("anchors").to_pylist())
+        if number < 0:
+            key = np.frombuffer(packed, np.uint64)
+        else:
+            key = np.frombuffer(packed, np.uint32).astype(np.uint64) * np.uint64(buckets) + np.uint64(number)
         owner = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
-        if bucket[0].as_py() >= 0 and len(key):
+        if number >= 0 and len(key):
             order = np.lexsort((owner, key))
             key, owner = key[order], owner[order]
             single = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]) | (owner[1:] == 0))
@@ -197,7 +204,7 @@ def repeated_starts(texts: DataFrame, buckets: int, width: int = WIDTH) -> DataF
             best: dict[tuple[int, bytes], tuple[int, int, int]] = {}
             settled: list[tuple[int, int, int]] = []
             for part in text_slices(batch.column(1)):
-                anchor, first, end, _ = anchor_runs(part, width)
+                anchor, first, end, _ = anchor_runs(part, buckets, width)
                 row = np.searchsorted(part.starts, first, "right") - 1
                 edges = np.searchsorted(row, np.arange(part.rows + 1))
                 raw = part.buffer.tobytes()
@@ -257,7 +264,7 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("name"))
     long_texts = texts.where(F.octet_length("text") >= width)
-    digests = saved(long_texts.select("doc_id", "name", F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest")))
+    digests = saved(long_texts.select("doc_id", "name", F.octet_length("text").cast("long").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")))
     total = digests.agg(F.sum("size")).first()[0] or 0
     buckets = max(LEAST_BUCKETS, total // BUCKET_BYTES)
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("name").alias("first_name"))
