@@ -3,7 +3,8 @@
 Texts are read as templates: numbers, names and units become typed placeholders. Windows of eight
 template words are hash-joined with those of the benchmark. The words that stood in the placeholders
 must then map one to one between document and question, which tells a question with new parameters
-from sentences that merely have the same shape.
+from sentences that merely have the same shape. A document may hold a question several times, each
+time with other parameters, so each alignment of the two texts is also judged by itself.
 """
 
 from __future__ import annotations
@@ -138,14 +139,57 @@ def _matching_windows(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFra
     return texts.mapInArrow(run, WINDOW_DDL)
 
 
+ALIGNED_DDL = "doc_id bigint, item_id bigint, found array<bigint>, same array<bigint>, mapped array<struct<item:string,own:string>>, matched int, verbatim boolean"
+
+
+def consistent_stretch(mappings: list[set[tuple[str, str]]]) -> tuple[int, int]:
+    """Bounds of the longest run of ``mappings`` whose pairs together are one to one."""
+    best, low, theirs, ours = (0, 0), 0, {}, {}
+    for high, pairs in enumerate(mappings):
+        for a, b in pairs:
+            low = max(low, *(last + 1 for other, last in theirs.get(a, {}).items() if other != b), *(last + 1 for other, last in ours.get(b, {}).items() if other != a), 0)
+        for a, b in pairs:
+            theirs.setdefault(a, {})[b] = ours.setdefault(b, {})[a] = high
+        if len({a for a, _ in pairs}) < len(pairs) or len({b for _, b in pairs}) < len(pairs):
+            low = high + 1
+        best = max(best, (low, high + 1), key=lambda s: s[1] - s[0])
+    return best
+
+
+def _judge_alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each alignment of a document and an item has in common: all windows, the verbatim ones, and the most that are consistent.
+
+    Placeholders alone say nothing, as any row of numbers fits another: such windows count verbatim or beside others.
+    """
+    for batch in batches:
+        rows = []
+        for hits in batch.column(2).to_pylist():
+            mappings = [set(zip(h["item_slots"], h["slots"])) for h in hits]
+            same = [h["item_slots"] == h["slots"] for h in hits]
+            low, high = consistent_stretch(mappings)
+            tells = any(s or len(h["slots"]) < h["width"] for h, s in zip(hits[low:high], same[low:high]))
+            rows.append((
+                list({h["part"] for h in hits}), list({h["part"] for h, s in zip(hits, same) if s}),
+                [{"item": a, "own": b} for a, b in set().union(*mappings)],
+                len({h["part"] for h in hits[low:high]}) if tells else 0, all(same[low:high]),
+            ))
+        if rows:
+            mapped = pa.list_(pa.struct([("item", pa.string()), ("own", pa.string())]))
+            kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), mapped, pa.int32(), pa.bool_()
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "item_id", "found", "same", "mapped", "matched", "verbatim"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item whose text it holds, verbatim or with other parameters.
 
     Returns ``doc_id``, ``item_id``, ``matched`` (the item's windows found in the document), ``windows`` (the
     item's windows), ``share`` (their ratio, at least ``min_share``) and ``reworded`` (some placeholder holds
-    another word than in the item). Placeholders that map inconsistently rule a pair out. The benchmark is
-    taken in blocks of at most a million windows, each held against all documents. Null or empty texts, null
-    ids and items of under four words match nothing; repeated rows count once. Other columns are ignored.
+    another word than in the item). Windows of one template with other parameters are different ones. Those found
+    count together if all their placeholders map one to one, or if they are verbatim; else the alignment with the
+    most consistent ones counts. The benchmark is taken in blocks of at most a million windows, each held against
+    all documents. Null or empty texts, null ids and items of under four words match nothing; repeated rows count
+    once. Other columns are ignored.
     """
     windows = saved(benchmark_windows(benchmark))
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
@@ -158,18 +202,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     hits = found[0]
     for more in found[1:]:
         hits = hits.unionAll(more)
-    items = windows.select(F.col("id").alias("item_id"), "width", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    sizes = windows.groupBy(F.col("id").alias("sized_item")).agg(F.countDistinct("window").alias("windows"))
-    pairs = hits.join(items, ["width", "window"]).groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.countDistinct("window").alias("matched"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("mapped"),
+    part_of = F.xxhash64("window", "slots")
+    items = windows.select(F.col("id").alias("item_id"), "width", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), part_of.alias("part"))
+    sizes = windows.groupBy(F.col("id").alias("sized_item")).agg(F.countDistinct(part_of).alias("windows"))
+    hit = F.struct("item_place", "part", "width", "item_slots", "slots")
+    aligned = (
+        hits.join(items, ["width", "window"]).groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits")).select("doc_id", "item_id", "hits").mapInArrow(_judge_alignments, ALIGNED_DDL)
+    )
+    together = lambda c: F.array_distinct(F.flatten(F.collect_list(c)))
+    pairs = aligned.groupBy("doc_id", "item_id").agg(
+        together("found").alias("found"), together("same").alias("same"), together("mapped").alias("mapped"), F.max(F.struct("matched", "verbatim")).alias("best"),
     )
-    theirs, ours = F.array_distinct("mapped.item_slots"), F.array_distinct("mapped.slots")
+    theirs, ours = F.array_distinct("mapped.item"), F.array_distinct("mapped.own")
     one_to_one = (F.size("mapped") == F.size(theirs)) & (F.size("mapped") == F.size(ours))
+    counted = lambda matched, verbatim: F.struct(matched.alias("matched"), verbatim.alias("verbatim"))
+    whole = counted(F.when(one_to_one, F.size("found")).otherwise(0), F.forall("mapped", lambda m: m.item == m.own))
     return (
-        pairs.where(one_to_one).join(sizes, F.col("item_id") == F.col("sized_item"))
-        .withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "matched", "windows", "share", F.exists("mapped", lambda m: m.item_slots != m.slots).alias("reworded"))
+        pairs.select("doc_id", "item_id", F.greatest(whole, counted(F.size("same"), F.lit(True)), "best").alias("best"))
+        .join(sizes, F.col("item_id") == F.col("sized_item"))
+        .select("doc_id", "item_id", F.col("best.matched").cast("long").alias("matched"), "windows", (F.col("best.matched") / F.col("windows")).alias("share"), (~F.col("best.verbatim")).alias("reworded"))
+        .where(F.col("share") >= min_share)
     )
 
 

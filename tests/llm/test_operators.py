@@ -123,6 +123,20 @@ def test_leaks_verbatim_and_reworded(spark, odd_docs):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(900, 1, False), (901, 1, True)}
 
 
+def test_leaks_with_several_parameters(spark):
+    """A template that returns with other values, within the item or in the document, hides no copy of it."""
+    item = "A train leaves with 40 people and Anna walks 12 km to the old harbour near the sea"
+    other, third = (item.replace("40", a).replace("Anna", b).replace("12", c) for a, b, c in (("75", "Bert", "9"), ("31", "Carla", "8")))
+    numbers = " ".join(str(2**k) for k in range(1, 21))
+    items = [(1, item), (2, numbers)]
+    docs = [
+        (1, f"{prose(5)} {item} {prose(6)} {other}"), (2, f"{other} {prose(7)} {third}"), (3, f"{prose(8)} {numbers} {prose(9)}"),
+        (4, " ".join(str(k) for k in range(100, 400))), (5, f"{prose(10)} 2 4 8 16 32 64 128 256 {prose(11)}"),
+    ]
+    found = decontamination.find_leaks(*(spark.createDataFrame(rows, f"{key} bigint, text string") for rows, key in ((docs, "doc_id"), (items, "item_id"))))
+    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False)}
+
+
 def test_scores_take_odd_rows(spark, odd_docs, labels):
     n = odd_docs.count()
     for scored in (discriminant.score_quality(odd_docs, labels), toxicity.score_toxicity(odd_docs, labels)):
