@@ -22,6 +22,7 @@ from ledgerlake.llm.words import LOWER, TextSlice, Words, find_words, text_slice
 
 WINDOW = 8
 MIN_SHARE = 0.3
+PASSAGE_WORDS = 50
 BLOCK_WINDOWS = 1_000_000
 FILTER_MASK = (1 << 22) - 1
 
@@ -139,7 +140,7 @@ def _matching_windows(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFra
     return texts.mapInArrow(run, WINDOW_DDL)
 
 
-ALIGNED_DDL = "doc_id bigint, item_id bigint, found array<bigint>, same array<bigint>, mapped array<struct<item:string,own:string>>, matched int, verbatim boolean"
+ALIGNED_DDL = "doc_id bigint, item_id bigint, found array<bigint>, same array<bigint>, mapped array<struct<item:string,own:string>>, matched int, verbatim boolean, passage int"
 
 
 def consistent_stretch(mappings: list[set[tuple[str, str]]]) -> tuple[int, int]:
@@ -157,7 +158,8 @@ def consistent_stretch(mappings: list[set[tuple[str, str]]]) -> tuple[int, int]:
 
 
 def _judge_alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each alignment of a document and an item has in common: all windows, the verbatim ones, and the most that are consistent.
+    """What each alignment of a document and an item has in common: all windows, the verbatim ones, the most that are consistent,
+    and the words of the longest passage without a gap.
 
     Placeholders alone say nothing, as any row of numbers fits another: such windows count verbatim or beside others.
     """
@@ -166,26 +168,31 @@ def _judge_alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for hits in batch.column(2).to_pylist():
             mappings = [set(zip(h["item_slots"], h["slots"])) for h in hits]
             same = [h["item_slots"] == h["slots"] for h in hits]
+            tell = [s or len(h["slots"]) < h["width"] for h, s in zip(hits, same)]
             low, high = consistent_stretch(mappings)
-            tells = any(s or len(h["slots"]) < h["width"] for h, s in zip(hits[low:high], same[low:high]))
+            passage, gaps = 0, [k for k in range(1, len(hits)) if hits[k]["item_place"] != hits[k - 1]["item_place"] + 1]
+            for a, b in zip([0, *gaps], [*gaps, len(hits)]):
+                first, end = consistent_stretch(mappings[a:b])
+                if any(tell[a + first:a + end]):
+                    passage = max(passage, end - first - 1 + hits[a]["width"])
             rows.append((
                 list({h["part"] for h in hits}), list({h["part"] for h, s in zip(hits, same) if s}),
                 [{"item": a, "own": b} for a, b in set().union(*mappings)],
-                len({h["part"] for h in hits[low:high]}) if tells else 0, all(same[low:high]),
+                len({h["part"] for h in hits[low:high]}) if any(tell[low:high]) else 0, all(same[low:high]), passage,
             ))
         if rows:
             mapped = pa.list_(pa.struct([("item", pa.string()), ("own", pa.string())]))
-            kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), mapped, pa.int32(), pa.bool_()
+            kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), mapped, pa.int32(), pa.bool_(), pa.int32()
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "item_id", "found", "same", "mapped", "matched", "verbatim"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "item_id", "found", "same", "mapped", "matched", "verbatim", "passage"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Pairs of a document and a benchmark item whose text it holds, verbatim or with other parameters.
 
     Returns ``doc_id``, ``item_id``, ``matched`` (the item's windows found in the document), ``windows`` (the
-    item's windows), ``share`` (their ratio, at least ``min_share``) and ``reworded`` (some placeholder holds
-    another word than in the item). Windows of one template with other parameters are different ones. Those found
+    item's windows), ``share`` (their ratio) and ``reworded`` (some placeholder holds another word than in the item).
+    The share is at least ``min_share``, or the document holds a passage of ``passage_words`` words of the item. Windows of one template with other parameters are different ones. Those found
     count together if all their placeholders map one to one, or if they are verbatim; else the alignment with the
     most consistent ones counts. The benchmark is taken in blocks of at most a million windows, each held against
     all documents. Null or empty texts, null ids and items of under four words match nothing; repeated rows count
@@ -213,16 +220,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     together = lambda c: F.array_distinct(F.flatten(F.collect_list(c)))
     pairs = aligned.groupBy("doc_id", "item_id").agg(
         together("found").alias("found"), together("same").alias("same"), together("mapped").alias("mapped"), F.max(F.struct("matched", "verbatim")).alias("best"),
+        F.max("passage").alias("passage"),
     )
     theirs, ours = F.array_distinct("mapped.item"), F.array_distinct("mapped.own")
     one_to_one = (F.size("mapped") == F.size(theirs)) & (F.size("mapped") == F.size(ours))
     counted = lambda matched, verbatim: F.struct(matched.alias("matched"), verbatim.alias("verbatim"))
     whole = counted(F.when(one_to_one, F.size("found")).otherwise(0), F.forall("mapped", lambda m: m.item == m.own))
     return (
-        pairs.select("doc_id", "item_id", F.greatest(whole, counted(F.size("same"), F.lit(True)), "best").alias("best"))
+        pairs.select("doc_id", "item_id", "passage", F.greatest(whole, counted(F.size("same"), F.lit(True)), "best").alias("best"))
         .join(sizes, F.col("item_id") == F.col("sized_item"))
-        .select("doc_id", "item_id", F.col("best.matched").cast("long").alias("matched"), "windows", (F.col("best.matched") / F.col("windows")).alias("share"), (~F.col("best.verbatim")).alias("reworded"))
-        .where(F.col("share") >= min_share)
+        .withColumn("share", F.col("best.matched") / F.col("windows")).where((F.col("share") >= min_share) | (F.col("passage") >= passage_words))
+        .select("doc_id", "item_id", F.col("best.matched").cast("long").alias("matched"), "windows", "share", (~F.col("best.verbatim")).alias("reworded"))
     )
 
 

@@ -137,6 +137,14 @@ def test_leaks_with_several_parameters(spark):
     assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False)}
 
 
+def test_long_passages_leak_whatever_their_share(spark):
+    words = prose(1, 400).split()
+    docs = [(1, f"{prose(5)} {' '.join(words[150:250])} {prose(6)}"), (2, f"{prose(7)} {' '.join(words[150:190])} {prose(8)}")]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()
+    assert [(r.doc_id, r.matched, r.windows) for r in found] == [(1, 93, 393)]
+
+
 def test_scores_take_odd_rows(spark, odd_docs, labels):
     n = odd_docs.count()
     for scored in (discriminant.score_quality(odd_docs, labels), toxicity.score_toxicity(odd_docs, labels)):
