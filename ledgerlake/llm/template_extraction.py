@@ -3,7 +3,8 @@
 The tokens of a page are its layout elements, each named by its path, and its blocks of text. Tokens with the same
 occurrence vector (the same number of times on the same pages of a host) form an equivalence class. A class that
 spans most pages of a host and holds layout elements is part of the template, and so is any text in it: it was not
-written for one page. Classes nest as their elements do, and leave slots. The slots of the article are extracted;
+written for one page. Pages that differ only outside of their main text are copies and count as one page here, or
+an article that a host serves under many addresses would look like its template. Classes nest as their elements do, and leave slots. The slots of the article are extracted;
 those of menus, notices and the like are told by the elements around them.
 
 Vectors are compared by a sum of hashes, so a host with many pages is added up in parts and never meets in one task.
@@ -12,6 +13,7 @@ Its pages are joined with their template in ``HOST_PARTS`` parts.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -22,16 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import corpus_table
+from ledgerlake.llm.tables import corpus_table, saved
 
 LEAST_PAGES = 8
 LEAST_SHARE = 0.8
 HOST_PARTS = 64
+PAGE = -1
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|</?([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 SPACE = re.compile(r"\s+")
+DIGITS = re.compile(r"\d+")
 
 RAW = frozenset("script style noscript template textarea title svg iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -104,26 +108,41 @@ def _number(token: str) -> int:
     return (zlib.crc32(raw) << 31) ^ zlib.adler32(raw)
 
 
+def _main_blocks(blocks: list[tuple[str, str, bool, bool]]) -> list[str]:
+    """The texts in the article of a page, or all outside of page furniture if it has none there."""
+    own = [b for b in blocks if not b[2]]
+    return [b[0] for b in ([b for b in own if b[3]] or own)]
+
+
+def _content(blocks: list[tuple[str, str, bool, bool]]) -> int:
+    """A number for the main text of a page. Digits are left out: counters, dates and page numbers differ between copies."""
+    text = DIGITS.sub("", "\n".join(_main_blocks(blocks)))
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def template_texts(pages: DataFrame) -> DataFrame:
-    """``of_host`` and the numbers of the text blocks that belong to its template. ``pages`` has ``page_id``, ``host`` and ``html``."""
-    schema = pa.schema([("page_id", pa.int64()), ("host", pa.string()), ("token", pa.int64()), ("layout", pa.bool_()), ("times", pa.int64())])
+    """``of_host`` and the numbers of the text blocks that belong to its template. ``pages`` has ``host`` and ``html``."""
+    schema = pa.schema([("host", pa.string()), ("content", pa.int64()), ("token", pa.int64()), ("layout", pa.bool_()), ("times", pa.int64())])
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for page, host, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for host, text in zip(*(c.to_pylist() for c in batch.columns)):
                 blocks = read_blocks(text)
-                rows += [(page, host, _number(t), False, n) for t, n in Counter(b[0] for b in blocks).items()]
-                rows += [(page, host, _number(p), True, 1) for p in {b[1] for b in blocks}]
+                content, own = _content(blocks), {b[0] for b in blocks if not b[2]}
+                rows.append((host, content, PAGE, True, 1))
+                rows += [(host, content, _number(t), False, n) for t, n in Counter(b[0] for b in blocks if b[0] in own).items()]
+                rows += [(host, content, _number(p), True, 1) for p in {b[1] for b in blocks}]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else pa.RecordBatch.from_pylist([], schema)
 
-    sizes = pages.groupBy(F.col("host").alias("sized_host")).agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    vectors = (
-        pages.mapInArrow(tokens, "page_id bigint, host string, token bigint, layout boolean, times bigint")
-        .groupBy("host", "token", "layout")
-        .agg(F.count("*").alias("on_pages"), F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector"))
+    vectors = saved(
+        pages.mapInArrow(tokens, "host string, content bigint, token bigint, layout boolean, times bigint")
+        .groupBy("host", "token", "layout", "content").agg(F.max("times").alias("times")).groupBy("host", "token", "layout")
+        .agg(F.count("*").alias("on_pages"), F.sum(F.xxhash64("content", "times").cast("decimal(38,0)")).alias("vector"))
+        .where(F.col("on_pages") >= LEAST_SHARE * LEAST_PAGES)
     )
-    wide = vectors.join(sizes, F.col("host") == F.col("sized_host")).where(F.col("on_pages") >= LEAST_SHARE * F.col("pages"))
+    sizes = vectors.where((F.col("token") == PAGE) & (F.col("on_pages") >= LEAST_PAGES)).select(F.col("host").alias("sized_host"), F.col("on_pages").alias("pages"))
+    wide = vectors.where(F.col("token") != PAGE).join(sizes, F.col("host") == F.col("sized_host")).where(F.col("on_pages") >= LEAST_SHARE * F.col("pages"))
     classes = wide.where("layout").select(F.col("host").alias("class_host"), F.col("vector").alias("class_vector")).distinct()
     in_class = (F.col("host") == F.col("class_host")) & (F.col("vector") == F.col("class_vector"))
     return wide.where("not layout").join(classes, in_class, "left_semi").groupBy(F.col("host").alias("of_host")).agg(F.collect_set("token").alias("template"))
@@ -139,7 +158,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
     source = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    templates = template_texts(source.select(F.col("page_id").cast("long").alias("page_id"), "host", "html"))
+    templates = template_texts(source.select("host", "html"))
     parted = source.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)))
     templates = templates.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     own = (F.col("host") == F.col("of_host")) & (F.col("part") == F.col("of_part"))
@@ -151,8 +170,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
             texts = []
             for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 shared = set(template or ())
-                own = [b for b in read_blocks(page) if not b[2] and not (shared and _number(b[0]) in shared)]
-                texts.append("\n\n".join(b[0] for b in ([b for b in own if b[3]] or own)))
+                texts.append("\n\n".join(_main_blocks([b for b in read_blocks(page) if not (shared and _number(b[0]) in shared)])))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     return joined.mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars bigint")

@@ -204,3 +204,13 @@ def test_shared_texts_belong_to_the_template(spark):
     pages = [(k, f"http://a.b/{k}", f"<body><article><p>Text {prose(k, 9)}</p><p>Read on every day</p></article>") for k in range(12)]
     texts = template_extraction.main_texts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
     assert all("Text" in r.text and "every day" not in r.text for r in texts)
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    """One article under many addresses, with other notices and counters around it, keeps its text."""
+    article = f"<article><p>{prose(1, 30)}</p><p>{prose(2, 30)}</p></article>"
+    pages = [(k, f"http://a.b/c?page={k}", f"<body><div class='ad'>{prose(50 + k, 5)}</div>{article}<footer>{k}</footer>") for k in range(20)]
+    pages += [(100 + k, None, f"<body><div id='x7'><p>{prose(3, 30)}</p><p>Read {k} times</p></div>") for k in range(12)]
+    texts = template_extraction.main_texts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.text for r in texts if r.page_id < 100} == {f"{prose(1, 30)}\n\n{prose(2, 30)}"}
+    assert {r.page_id - 100: r.text for r in texts if r.page_id >= 100} == {k: f"{prose(3, 30)}\n\nRead {k} times" for k in range(12)}
