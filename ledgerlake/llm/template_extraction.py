@@ -48,19 +48,31 @@ CHROME_WORDS = frozenset(
     "footer header masthead pagination pager toolbar widget complementary contentinfo skip".split()
 )
 ARTICLE_WORDS = frozenset("article main content post story entry".split())
+PLAIN_FORM, NAMED_WRAPPER, FURNITURE = 1, 2, 3
 
 
-def read_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
-    """Text blocks of a page in order: text, path of layout elements, whether that is page furniture, whether it is in an article."""
-    blocks: list[tuple[str, str, bool, bool]] = []
-    opened: list[tuple[str, str, bool, bool]] = []
+def _furniture(opened: list[tuple[str, str, int, bool, bool]]) -> int:
+    """How surely a text within ``opened`` elements is page furniture: not (0), only by what is wrapped around an article or page, or ``FURNITURE``."""
+    kinds = [o[2] for o in opened]
+    if not any(kinds):
+        return 0
+    at = next((k for k, o in enumerate(opened) if o[4]), 0)
+    if max(kinds) == PLAIN_FORM or (at and not any(kinds[at:]) and max(kinds) == NAMED_WRAPPER):
+        return max(kinds)
+    return FURNITURE
+
+
+def read_blocks(page: str) -> list[tuple[str, str, int, bool]]:
+    """Text blocks of a page in order: text, path of layout elements, whether that is page furniture (see ``_furniture``), whether it is in an article."""
+    blocks: list[tuple[str, str, int, bool]] = []
+    opened: list[tuple[str, str, int, bool, bool]] = []
     parts: list[str] = []
 
     def close_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            blocks.append((text, "/".join(o[1] for o in opened if o[1]), any(o[2] for o in opened), any(o[3] for o in opened)))
+            blocks.append((text, "/".join(o[1] for o in opened if o[1]), _furniture(opened), any(o[3] for o in opened)))
 
     at = 0
     while at < len(page):
@@ -95,10 +107,16 @@ def read_blocks(page: str) -> list[tuple[str, str, bool, bool]]:
         names = " ".join("".join(m) for m in NAMES.findall(found[2])).lower()
         words = set(re.split(r"[^a-z]+", names))
         in_article = any(o[3] for o in opened)
-        furniture = (tag in CHROME and not (tag == "header" and in_article)) or (bool(words & CHROME_WORDS) and tag not in ("html", "body", "article", "main"))
+        named = bool(words & CHROME_WORDS)
+        if HIDDEN.search(found[2]) or (tag in CHROME and tag != "form" and not (tag == "header" and in_article)):
+            furniture = FURNITURE
+        elif named and tag not in ("html", "body", "article", "main"):
+            furniture = NAMED_WRAPPER if tag in ("div", "section", "form") else FURNITURE
+        else:
+            furniture = PLAIN_FORM if tag == "form" else 0
         article = tag in ("article", "main") or (tag in ("div", "section") and bool(words & ARTICLE_WORDS))
         name = f"{tag}.{names}" if tag in LAYOUT else ""
-        opened.append((tag, name, furniture or bool(HIDDEN.search(found[2])), article))
+        opened.append((tag, name, furniture, article, tag in ("article", "main") and not named))
     close_block()
     return blocks
 
@@ -108,13 +126,22 @@ def _number(token: str) -> int:
     return (zlib.crc32(raw) << 31) ^ zlib.adler32(raw)
 
 
-def _main_blocks(blocks: list[tuple[str, str, bool, bool]]) -> list[str]:
-    """The texts in the article of a page, or all outside of page furniture if it has none there."""
-    own = [b for b in blocks if not b[2]]
-    return [b[0] for b in ([b for b in own if b[3]] or own)]
+def _main_blocks(blocks: list[tuple[str, str, int, bool]]) -> list[str]:
+    """The texts in the article of a page, or all outside of page furniture if it has none there.
+
+    Where no article stands free, one within a wrapper that is named like furniture, or the text of a form around the
+    page, is taken if it is longer than all free text.
+    """
+    free = [b for b in blocks if not b[2]]
+    article = [b[0] for b in free if b[3]]
+    if article:
+        return article
+    wrapped = [b for b in blocks if 0 < b[2] < FURNITURE]
+    choices = [[b[0] for b in free], [b[0] for b in wrapped if b[3]] or [b[0] for b in wrapped]]
+    return max(choices, key=lambda texts: sum(map(len, texts)))
 
 
-def _content(blocks: list[tuple[str, str, bool, bool]]) -> int:
+def _content(blocks: list[tuple[str, str, int, bool]]) -> int:
     """A number for the main text of a page. Digits are left out: counters, dates and page numbers differ between copies."""
     text = DIGITS.sub("", "\n".join(_main_blocks(blocks)))
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
@@ -129,7 +156,7 @@ def template_texts(pages: DataFrame) -> DataFrame:
             rows = []
             for host, text in zip(*(c.to_pylist() for c in batch.columns)):
                 blocks = read_blocks(text)
-                content, own = _content(blocks), {b[0] for b in blocks if not b[2]}
+                content, own = _content(blocks), {b[0] for b in blocks if b[2] != FURNITURE}
                 rows.append((host, content, PAGE, True, 1))
                 rows += [(host, content, _number(t), False, n) for t, n in Counter(b[0] for b in blocks if b[0] in own).items()]
                 rows += [(host, content, _number(p), True, 1) for p in {b[1] for b in blocks}]

@@ -214,3 +214,12 @@ def test_copies_of_an_article_are_no_template(spark):
     texts = template_extraction.main_texts(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
     assert {r.text for r in texts if r.page_id < 100} == {f"{prose(1, 30)}\n\n{prose(2, 30)}"}
     assert {r.page_id - 100: r.text for r in texts if r.page_id >= 100} == {k: f"{prose(3, 30)}\n\nRead {k} times" for k in range(12)}
+
+
+def test_wrappers_do_not_hide_the_article():
+    read = lambda page: template_extraction._main_blocks(template_extraction.read_blocks(page))
+    text, aside = prose(1, 30), "<div class='sidebar'><p>Links</p></div><nav>Menu</nav>"
+    assert read(f"<body><div class='layout with-sidebar'><article><p>{text}</p><div class='share'>Send</div></article>{aside}</div><p>Imprint</p>") == [text]
+    assert read(f"<body><form id='page'>{aside}<div><p>{text}</p></div></form><p>Imprint</p>") == [text]
+    assert read(f"<body><article>Short</article><div id='comments'><article>{text}</article></div>") == ["Short"]
+    assert read(f"<body><p>{text}</p><form>Your name</form><aside><article>{text} {text}</article></aside>") == [text]
