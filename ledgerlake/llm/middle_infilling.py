@@ -3,7 +3,8 @@
 A text consists of units: runs of letters A-Z, and every other character by itself. Texts travel as pieces of some
 units each, keyed by document and place in the output. One sort within partitions lines up the pieces of a document,
 so its output is read as a stream and never needs to fit in memory. Markers in that stream tell where each piece
-stood before; a second sort by that place restores the text.
+stood before; sorted by that place again, the pieces are the text. The few pieces of most documents are sorted where
+they are, those of long documents by a second sort within partitions.
 
 Rows with a null id draw their cuts like an empty id. A null text is an empty one. Repeated rows give repeated results.
 Columns other than ``doc_id`` and ``text`` are ignored.
@@ -29,6 +30,8 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 # Order in which the parts of a text stood before.
 PLACES = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}
 PIECE_UNITS = 1 << 14
+HELD_PIECES = 64
+PARTITION_BYTES = 64 << 20
 PLAIN_PERCENT, SUFFIX_FIRST_PERCENT = 10, 20
 
 _LETTER = np.zeros(256, bool)
@@ -91,9 +94,15 @@ def _unpacked(piece: bytes) -> bytes:
     return pa.decompress(piece[8:], int.from_bytes(piece[:8], "little"), codec="zstd", asbytes=True) if piece else b""
 
 
-def _lined_up(pieces: RDD) -> RDD:
+def _lined_up(pieces: RDD, partitions: int) -> RDD:
     """Pieces by document and place. The first part of the key picks the partition, all of it the order within."""
-    return pieces.repartitionAndSortWithinPartitions(pieces.getNumPartitions(), lambda key: key[0])
+    return pieces.repartitionAndSortWithinPartitions(partitions, lambda key: key[0])
+
+
+def _partitions(docs: DataFrame) -> int:
+    """Partitions that hold ``PARTITION_BYTES`` of text each, however the input was split; at least one for every core."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, size // PARTITION_BYTES + 1)
 
 
 def output_pieces(docs: DataFrame, seed: int = 1) -> RDD:
@@ -110,7 +119,7 @@ def output_pieces(docs: DataFrame, seed: int = 1) -> RDD:
             for place, piece in enumerate(pieces):
                 yield (spread, row, place), (None if place else about, _packed(piece))
 
-    return _lined_up(keyed.rdd.mapPartitions(emit))
+    return _lined_up(keyed.rdd.mapPartitions(emit), _partitions(docs))
 
 
 def _by_row(records: Iterator) -> Iterator:
@@ -148,26 +157,33 @@ def infilling_digests(docs: DataFrame, seed: int = 1) -> DataFrame:
     """SHA-256 of every document's output, and of the text restored from that output, without holding either in memory."""
 
     def read_output(records: Iterator) -> Iterator:
-        """Digest each output and send its pieces back to the place that the last marker names."""
+        """Digest each output, and send its pieces back to the place that the last marker names."""
         for row, group in _by_row(records):
-            digest, about, part = hashlib.sha256(), None, 0
+            digest, about, part, moved, held = hashlib.sha256(), None, 0, False, []
             for (*_, place), (cut, piece) in group:
                 about, text = cut or about, _unpacked(piece)
                 digest.update(text)
                 if about.form != "plain" and text[:3] in PLACES:
-                    part = PLACES[text[:3]]
-                    piece = _packed(text[3:])
-                yield (*row, part, place), (None, piece)
-            yield (*row, len(PLACES), 0), ((*about, digest.hexdigest()), b"")
+                    part, text = PLACES[text[:3]], text[3:]
+                held.append((part, place, text))
+                if len(held) > HELD_PIECES:
+                    yield from (((*row, *at), (None, _packed(text))) for *at, text in held)
+                    moved, held = True, []
+            if moved:
+                yield from (((*row, *at), (None, _packed(text))) for *at, text in held)
+            restored = None if moved else hashlib.sha256(b"".join(text for *_, text in sorted(held))).digest()
+            yield (*row, len(PLACES), 0), ((*about, digest.digest(), restored), b"")
 
     def read_restored(records: Iterator) -> Iterator:
         for _, group in _by_row(records):
             digest = hashlib.sha256()
             for _, (about, piece) in group:
                 digest.update(_unpacked(piece))
-            yield *about, digest.hexdigest()
+            *cut, output, restored = about
+            yield *cut, output.hex(), (restored or digest.digest()).hex()
 
-    restored = _lined_up(output_pieces(docs, seed).mapPartitions(read_output)).mapPartitions(read_restored)
+    pieces = output_pieces(docs, seed)
+    restored = _lined_up(pieces.mapPartitions(read_output), pieces.getNumPartitions()).mapPartitions(read_restored)
     schema = _schema(docs, output_sha256=StringType(), restored_sha256=StringType())
     return docs.sparkSession.createDataFrame(restored, schema, verifySchema=False)
 

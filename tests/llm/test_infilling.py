@@ -30,7 +30,7 @@ def sha(text):
 
 
 def test_outputs_and_digests(spark, odd_docs):
-    more = [(k, prose(k, 30)) for k in range(100, 160)] + [(200 + k, f"a <{m}> b") for k, m in enumerate("PSM")] + [(300, "1é\n" * 40_000)]
+    more = [(k, prose(k, 30)) for k in range(100, 160)] + [(200 + k, f"a <{m}> b") for k, m in enumerate("PSM")] + [(300, "1é\n" * 400_000), (301, "a1 " * 600_000)]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id bigint, text string"))
     rows = [(r.doc_id, r.text or "", *plain_output(r.doc_id, r.text)) for r in docs.collect()]
     texts = middle_infilling.infilling_texts(docs)
