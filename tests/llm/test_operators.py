@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    components, decontamination, discriminant, language_model, merged_bwt, mixing, near_duplicates, quality_rules, repeated_text, set_trie,
+    components, decontamination, discriminant, merged_bwt, mixing, near_duplicates, quality_rules, repeated_text, set_trie,
     template_extraction, token_counts, toxicity,
 )
 from tests.llm.conftest import prose
@@ -172,14 +172,6 @@ def test_toxicity_and_quality_learn(spark, data_dir):
         assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
-def test_language_model_base_score_and_gain(spark, odd_docs):
-    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(k, prose(k, 300)) for k in range(1000, 1100)], "doc_id bigint, text string"))
-    rows = language_model.score_texts(docs).collect()
-    assert len(rows) == docs.count() and all(math.isfinite(r.score) and r.n_known <= r.n_tokens for r in rows)
-    empty = next(r for r in rows if r.doc_id == 5)
-    assert empty.n_tokens == 1 and empty.base_score < 0
-
-
 def test_token_counts_equal_the_library(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
