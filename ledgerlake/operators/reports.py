@@ -6,6 +6,8 @@ report's text, inside one projection: no explode, no shuffle, no Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ def _part(parts, i):
     return F.when(F.size(parts) > i, trimmed(parts[i]))
 
 
-def parse_filing_reports(reports: DataFrame) -> DataFrame:
-    """One row per filing report: metrics, strengths and risks, sentiment, signals, guidance, outlook."""
+def parse_filing_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per filing report: metrics, strengths and risks, sentiment, signals, guidance, outlook; ``keep`` columns stay."""
     r = reports.where(F.col("path").contains("/filing-analysis/"))
     body = F.col("body")
     metric_items = bullets(section_text(body, FILING_SECTIONS[0], FILING_SECTIONS))
@@ -42,7 +44,7 @@ def parse_filing_reports(reports: DataFrame) -> DataFrame:
 
     empty_ld = F.array().cast("array<struct<label:string,detail:string>>")
     return r.select(
-        "path",
+        "path", *keep,
         F.coalesce(F.transform(metric_items, metric),
                    F.array().cast("array<struct<metric:string,value:string,yoy:string,acceleration:string>>")).alias("metrics"),
         F.coalesce(label_detail(bullets(section_text(body, FILING_SECTIONS[1], FILING_SECTIONS))), empty_ld).alias("strengths_risks"),
@@ -58,8 +60,8 @@ def parse_filing_reports(reports: DataFrame) -> DataFrame:
 EVENT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}):[ \t]*(.*?)[ \t]*;[ \t]*Directional Impact:[ \t]*(.*?)[ \t]*$"
 
 
-def parse_headline_reports(reports: DataFrame) -> DataFrame:
-    """One row per news report: date range, up to three events, sentiment, drivers, outlook, catalysts, challenges."""
+def parse_headline_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per news report: date range, up to three events, sentiment, drivers, outlook, catalysts, challenges; ``keep`` columns stay."""
     r = reports.where(F.col("path").contains("/headline-assessment/") & F.col("path").rlike(r"(?i)\.txt$"))
     body = F.col("body")
     rng = r"Headline Summary Date Range\*\*:[ \t]*([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t]+to[ \t]+([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -82,7 +84,7 @@ def parse_headline_reports(reports: DataFrame) -> DataFrame:
         return F.slice(F.coalesce(bullets(section_text(body, section, NEWS_SECTIONS)), empty_s), 1, k)
 
     return r.select(
-        "path", parsed.alias("parsed"),
+        "path", *keep, parsed.alias("parsed"),
         F.when(parsed, F.try_to_date(F.regexp_extract(body, rng, 1), "yyyy-MM-dd")).alias("start_date"),
         F.when(parsed, F.try_to_date(F.regexp_extract(body, rng, 2), "yyyy-MM-dd")).alias("end_date"),
         F.when(parsed, body.contains(NO_NEWS_SENTENCE)).alias("no_news"),

@@ -6,11 +6,14 @@ per filing exists only when exporting a fixed concept list.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.concepts import concept_group, concept_name
 from ledgerlake.functions.numbers import text_to_double
+from ledgerlake.operators.filings import as_utc
 from ledgerlake.sources import xbrl
 from ledgerlake.sources.statement_files import csv_pairs, file_name, statement_folder
 
@@ -229,9 +232,18 @@ def export_statements_wide(statements: DataFrame, concepts: list[str] | None = N
     )
 
 
-def wide_csv_text(wide: DataFrame, concepts: list[str] | None = None) -> DataFrame:
-    """(path, content) with a header line and one value line per wide statement row."""
-    concepts = concepts or EXPORT_CONCEPTS
-    header = ",".join(concepts + ["ticker", "accession_number"])
-    vals = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in concepts] + [F.col("ticker"), F.col("accession_number")]
-    return wide.select("path", F.concat(F.lit(header + "\n"), F.concat_ws(",", *vals), F.lit("\n")).alias("content"))
+def statement_csvs(statements: DataFrame, filings: DataFrame, folder: str, written_at: dt.datetime) -> DataFrame:
+    """Statement files of extracted filings, with all concepts: ``path``, ``size``, ``written_at`` and ``body``.
+
+    A file holds a header and one row. It is named after the Ticker under which the filing is stored, whatever the document says.
+    """
+    keys = filings.select(F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("stored_ticker"))
+    fields = F.sort_array(F.collect_list(F.struct("concept", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"))))
+    files = statements.join(keys, "accession_number").groupBy("accession_number", "statement", "stored_ticker").agg(fields.alias("fields"))
+    line = lambda part, *keys: F.concat(F.array_join(F.concat(part, F.array(*keys)), ","), F.lit("\n"))
+    body = F.concat(line("fields.concept", F.lit("ticker"), F.lit("accession_number")), line("fields.value", "stored_ticker", "accession_number"))
+    name = F.concat("statement", F.lit("/"), "stored_ticker", F.lit("_"), "accession_number", F.lit(".csv"))
+    return files.select(
+        F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("path"), F.octet_length(body).cast("long").alias("size"),
+        F.lit(as_utc(written_at)).cast("timestamp").alias("written_at"), body.alias("body"),
+    )

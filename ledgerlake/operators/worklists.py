@@ -6,6 +6,8 @@ stored, followed by any limit (so a capped run never stalls on finished work).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,19 +109,39 @@ def validate_documents(pdfs: DataFrame) -> DataFrame:
 
 
 def canonical_pdfs(pdfs: DataFrame) -> DataFrame:
-    """Stored PDFs that parse and exceed 100 bytes, one per canonical path (latest, then larger)."""
+    """Stored PDFs that parse and exceed 100 bytes, one per canonical path (latest, then larger), without their bytes.
+
+    ``path`` is where the PDF belongs, ``source`` where it is stored.
+    """
     t, a, ok = pdf_keys(F.col("path"))
-    keyed = pdfs.where(ok & (F.col("length") > 100)).select(
-        t.alias("ticker"), a.alias("accession_number"), "length", "modificationTime", "content", "path"
-    ).withColumn("_target", F.concat(F.lit("pdfs/"), F.col("ticker"), F.lit("_"), F.col("accession_number"), F.lit(".pdf")))
-    best = keyed.groupBy("_target").agg(
-        F.max_by(F.struct("ticker", "accession_number", "length", "content"),
-                 F.struct("modificationTime", "length", "path")).alias("w")
-    )
-    return best.select(
-        F.col("w.ticker").alias("ticker"), F.col("w.accession_number").alias("accession_number"),
-        F.col("_target").alias("path"), F.col("w.length").alias("length"), F.col("w.content").alias("content"),
-    )
+    target = F.concat(F.lit("pdfs/"), t, F.lit("_"), a, F.lit(".pdf"))
+    newest = F.max(F.struct("modificationTime", "length", "path", t.alias("ticker"), a.alias("accession_number")))
+    return pdfs.where(ok & (F.col("length") > 100)).groupBy(target.alias("target")).agg(newest.alias("w")).select(
+        "w.ticker", "w.accession_number", F.col("target").alias("path"), "w.length", F.col("w.path").alias("source"))
+
+
+def readable_pdfs(pdfs: DataFrame, filings: DataFrame) -> DataFrame:
+    """The stored PDF to analyze for each of ``filings`` (``ticker``, ``accession_number``), without its bytes.
+
+    A readable one comes first (100 bytes or more, starting with '%PDF'), then the latest. ``readable`` tells whether there was one.
+    """
+    _, a, ok = pdf_keys(F.col("path"))
+    good = (F.octet_length("content") >= 100) & (F.hex(F.substring("content", 1, 4)) == "25504446")
+    best = pdfs.where(ok).groupBy(a.alias("accession_number")).agg(
+        F.max(F.struct(F.coalesce(good, F.lit(False)).alias("readable"), "modificationTime", "length", "path")).alias("w"))
+    return filings.select("ticker", "accession_number").join(best, "accession_number").select(
+        "ticker", "accession_number", F.col("w.path").alias("source"), "w.readable")
+
+
+def due_requests(todo: DataFrame, requests: DataFrame, job: str, now: dt.datetime, wait: dt.timedelta) -> DataFrame:
+    """Work whose last request did not fail a short while ago. The wait doubles with every failure of a filing.
+
+    ``requests`` holds ``job``, ``accession_number``, ``attempted_at`` and ``stored`` of all earlier requests.
+    """
+    failed = requests.where((F.col("job") == job) & ~F.col("stored")).groupBy("accession_number").agg(
+        F.max("attempted_at").alias("last"), F.count("*").alias("times"))
+    seconds = F.unix_micros("last") / 1e6 + F.pow(F.lit(2.0), F.col("times") - 1) * wait.total_seconds()
+    return todo.join(failed.where(seconds > now.timestamp()), "accession_number", "left_anti")
 
 
 def csv_accessions(statements: DataFrame) -> DataFrame:
@@ -130,3 +152,9 @@ def csv_accessions(statements: DataFrame) -> DataFrame:
 def report_keys(reports: DataFrame) -> DataFrame:
     t, a, ok = txt_keys(F.col("path"))
     return reports.select("path", t.alias("ticker"), a.alias("accession_number"), ok.alias("ok"))
+
+
+def job_summary(job: str, checked: int, processed: int, failed: int) -> dict:
+    """Counts of one run of a job; what was neither processed nor failed was skipped."""
+    status = "completed_with_errors" if failed else "completed"
+    return {"job": job, "checked": checked, "processed": processed, "skipped": checked - processed - failed, "failed": failed, "status": status}

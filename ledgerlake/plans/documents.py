@@ -43,10 +43,11 @@ def write_artifacts(spark: SparkSession, root: str, out_root: str | None = None)
     Without ``out_root`` a fresh folder under the session's shared folder is used.
     """
     out_root = out_root or fresh_subdir(spark, "artifacts")
-    best = worklists.canonical_pdfs(_t(spark, root, "filing_pdfs"))
-    written = artifacts.write_named_files(best.select("path", "content"), out_root)
-    return best.select("ticker", "accession_number", "path").join(written, "path").select(
-        "ticker", "accession_number", "path", "length")
+    pdfs = _t(spark, root, "filing_pdfs")
+    best = worklists.canonical_pdfs(pdfs)
+    content = pdfs.select(F.col("path").alias("source"), "content")
+    artifacts.write_named_files(best.join(content, "source").select("path", "content"), out_root)
+    return best.drop("source")
 
 
 def pending_documents(spark: SparkSession, root: str, forms: str | None = None, n: int | None = None) -> DataFrame:
@@ -124,12 +125,12 @@ def download_filing_documents(spark: SparkSession, root: str, fetcher: Callable[
     got = _recorded(spark, fetch_documents_for(spark, root, fetcher, partitions, n), base, "download")
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("pdfs", F.col("ticker"), F.col("accession_number"), "pdf").alias("path"), "content")
-    written = artifacts.write_named_files(ok, base)
+    artifacts.write_named_files(ok, base)
     return got.select(
         "ticker", "accession_number", "status", "error", "size",
         artifacts.artifact_path("pdfs", F.col("ticker"), F.col("accession_number"), "pdf").alias("path"),
-    ).join(written.select("path", F.lit(True).alias("stored")), "path", "left").withColumn(
-        "stored", F.coalesce(F.col("stored"), F.lit(False)))
+        (F.col("status") == "ok").alias("stored"),
+    )
 
 
 def analyze_filings_for(spark: SparkSession, root: str, model: Callable[[bytes], object],
@@ -137,13 +138,9 @@ def analyze_filings_for(spark: SparkSession, root: str, model: Callable[[bytes],
     """A model report for every parsable stored PDF without a filing report."""
     todo = worklists.pending_reports(_t(spark, root, "filing_metadata"), _t(spark, root, "filing_pdfs"),
                                      _t(spark, root, "report_files")).where(F.col("kind") == "filing_report")
-    t, a, ok = artifacts.pdf_keys(F.col("path"))
-    pdfs = _t(spark, root, "filing_pdfs").where(ok).select(t.alias("ticker"), a.alias("accession_number"), "content",
-                                                          "modificationTime", "length")
-    work = pdfs.join(todo.select("ticker", "accession_number"), ["ticker", "accession_number"], "left_semi")
-    latest = work.groupBy("ticker", "accession_number").agg(
-        F.max_by("content", F.struct("modificationTime", "length")).alias("content"))
-    return docs_ops.analyze_filings(latest, model, partitions)
+    pdfs = _t(spark, root, "filing_pdfs")
+    chosen = worklists.readable_pdfs(pdfs, todo)
+    return docs_ops.analyze_filings(chosen.join(pdfs.select(F.col("path").alias("source"), "content"), "source"), model, partitions)
 
 
 def generate_filing_reports(spark: SparkSession, root: str, model: Callable[[bytes], object], out_root: str,
@@ -154,7 +151,7 @@ def generate_filing_reports(spark: SparkSession, root: str, model: Callable[[byt
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("filing-analysis", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))
-    artifacts.write_named_files(ok, base).count()
+    artifacts.write_named_files(ok, base)
     return got.select("ticker", "accession_number", "status", "error")
 
 
@@ -176,5 +173,5 @@ def generate_news_reports(spark: SparkSession, root: str, model: Callable[[str,
     ok = got.where(F.col("status") == "ok").select(
         artifacts.artifact_path("headline-assessment", F.col("ticker"), F.col("accession_number"), "txt").alias("path"),
         F.col("report").alias("content"))
-    artifacts.write_named_files(ok, base).count()
+    artifacts.write_named_files(ok, base)
     return got.select("ticker", "accession_number", "status", "error")

@@ -23,7 +23,7 @@ RESOLVED_COLUMNS = [
 ]
 
 
-def _inputs(spark: SparkSession, root: str, f=None):
+def statement_inputs(spark: SparkSession, root: str, f=None):
     """Canonical filings, merged statement values and the accessions that have statement files.
 
     The canonical filings are built once and shared by every branch of a job, so the
@@ -39,20 +39,20 @@ def _inputs(spark: SparkSession, root: str, f=None):
 
 def resolve_concepts(spark: SparkSession, root: str) -> DataFrame:
     """Formula inputs per filing with statements: own values, prior values and report-date price."""
-    f, merged, has_files = _inputs(spark, root)
+    f, merged, has_files = statement_inputs(spark, root)
     r = ro.resolve_concepts(prior_ops.prior_filing(f), merged, has_files, read_table(spark, root, "price_data"))
     return r.select(*RESOLVED_COLUMNS)
 
 
 def ratio_inputs_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How often each formula input is found under each of its candidate names."""
-    _, merged, has_files = _inputs(spark, root)
+    _, merged, has_files = statement_inputs(spark, root)
     return ro.ratio_inputs_coverage(merged, has_files)
 
 
 def _one_ratio(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        f, merged, has_files = _inputs(spark, root)
+        f, merged, has_files = statement_inputs(spark, root)
         r = ro.resolve_concepts(prior_ops.prior_filing(f), merged, has_files, read_table(spark, root, "price_data"))
         return r.select("accession_number", "ticker", ro.ratio_columns()[name].alias(name))
 
@@ -81,7 +81,7 @@ def ratio_candidates(canonical: DataFrame) -> DataFrame:
 def _ratios_for(spark: SparkSession, root: str, stored: DataFrame | None, created_at: dt.datetime,
                 debt_basis: str = "liabilities") -> DataFrame:
     """Ratio rows for canonical filings, skipping accessions in ``stored`` when given."""
-    f, merged, has_files = _inputs(spark, root)
+    f, merged, has_files = statement_inputs(spark, root)
     pending = ratio_candidates(f)
     if stored is not None:
         pending = pending.join(stored.select(F.col("accession_number").alias("AccessionNumber")), "AccessionNumber", "left_anti")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.functions.keys import clean_accession, is_ascii
 from ledgerlake.operators import filings as filing_ops
 from ledgerlake.operators import prior as prior_ops
 from ledgerlake.operators import statements as st
+from ledgerlake.operators.worklists import job_summary
 from ledgerlake.sources import xbrl
 from ledgerlake.sources.artifacts import csv_keys, write_named_files
 from ledgerlake.sources.statement_files import scan_statement_csvs as _scan_csvs
-from ledgerlake.sources.tables import read_table, write_snapshot
+from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versions import append_rows, current_paths, open_store, replace_rows
 
 
 def _docs(spark, root):
@@ -201,23 +207,26 @@ def attach_statement_uris(spark: SparkSession, root: str) -> DataFrame:
     return attach_statement_uris_to(read_table(spark, root, "filing_metadata"), _files(spark, root))
 
 
-def run_extract_statements(spark: SparkSession, root: str, out_root: str) -> dict:
-    """Extraction job: write wide CSVs per filing and statement, a new filing-table snapshot, and counts.
+def run_extract_statements(spark: SparkSession, root: str, out_root: str | None = None, run: str | None = None,
+                           written_at: dt.datetime | None = None) -> dict:
+    """Extraction job: store statement files of pending filings, put their URIs into the filing table, and count.
 
-    CSVs go to ``{out_root}/statements/{statement}/{TICKER}_{accession}.csv``; the updated
-    filing table is written as a new snapshot under ``{out_root}/filing_metadata``.
+    Jobs that read ``out_root`` afterwards find the new files and URIs, and all other tables as ``root`` has them. Without
+    ``out_root`` the tables of ``root`` get the new versions themselves. The files also go to
+    ``{out_root}/statements/{statement}/{TICKER}_{accession}.csv``. A filing that fails stays pending.
     """
-    wide = st.export_statements_wide(extract_statements(spark, root))
-    files = st.wide_csv_text(wide)
-    written = write_named_files(files, f"{out_root.rstrip('/')}/statements")
-    written_paths = written.select(F.concat(F.lit(f"{out_root.rstrip('/')}/statements/"), F.col("path")).alias("path"))
-    stored = written_paths.count()
-    meta = read_table(spark, root, "filing_metadata")
-    new_meta = attach_statement_uris_to(meta, written_paths.unionByName(_files(spark, root).select("path")))
-    snap = write_snapshot(new_meta, f"{out_root.rstrip('/')}/filing_metadata")
-    summary = run_summary(spark, root).first().asDict()
-    summary.update({"files_written": stored, "filing_snapshot": snap})
-    return summary
+    store, run = (out_root or root).rstrip("/"), run or uuid.uuid4().hex
+    open_store(spark, root, store, list(schemas.TABLES))
+    checked, pending = extraction_candidates(read_table(spark, store, "filing_metadata")).count(), pending_statements(spark, store).count()
+    folder = f"{store}/statements"
+    files = st.statement_csvs(extract_statements(spark, store), _canonical(spark, store), folder, written_at or dt.datetime.now(dt.timezone.utc))
+    stored, count = append_rows(spark, store, "statement_files", files, run)
+    if count:
+        write_named_files(stored.select(F.substring("path", len(folder) + 2, 1 << 30).alias("path"), F.col("body").alias("content")), folder)
+        replace_rows(spark, store, "filing_metadata", attach_statement_uris(spark, store), run)
+    processed = count // len(URI_COLUMNS)
+    summary = job_summary("extract_statements", checked, processed, pending - processed)
+    return summary | {"files_written": count, "filing_snapshot": current_paths(spark, store, "filing_metadata")[0]}
 
 
 BACKLOG_STATES = ("no_document", "unreadable", "no_statements", "ready")

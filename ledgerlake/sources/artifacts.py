@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.keys import is_filled
 
@@ -99,9 +102,6 @@ def artifact_path(prefix: str, ticker: Column, accession: Column, ext: str) -> C
     return F.concat(F.lit(with_prefix(prefix)), ticker, F.lit("_"), accession, F.lit(f".{ext}"))
 
 
-_WRITTEN = StructType([StructField("path", StringType()), StructField("length", LongType())])
-
-
 def _filesystem(root: str):
     """(pyarrow filesystem, base path) for a folder given as a path or URI (file:, hdfs:, s3:, ...)."""
     from pyarrow import fs
@@ -114,35 +114,65 @@ def _filesystem(root: str):
     return fs.FileSystem.from_uri(uri)
 
 
+@dataclass
+class FilesWritten(WriterCommitMessage):
+    """How many files a task moved into place."""
+
+    files: int
+
+
+class NamedFileWriter(DataSourceWriter):
+    """Writes each row's content to the path it names, below one folder.
+
+    A task writes its files under draft names and moves them into place when all are whole, so a retried task repeats
+    whole files, and a failed one removes its drafts.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def write(self, rows: Iterator[Row]) -> FilesWritten:
+        files, base = _filesystem(self.root)
+        drafts: list[tuple[str, str]] = []
+        try:
+            for path, content in rows:
+                target = f"{base}/{path}"
+                files.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                drafts.append((f"{target}.{uuid.uuid4().hex}.part", target))
+                with files.open_output_stream(drafts[-1][0]) as out:
+                    out.write(bytes(content))
+            moved = len(drafts)
+            while drafts:
+                files.move(*drafts[0])
+                drafts.pop(0)
+            return FilesWritten(moved)
+        finally:
+            for draft, _ in drafts:
+                if files.get_file_info(draft).is_file:
+                    files.delete_file(draft)
+
+
+class NamedFiles(DataSource):
+    """Spark format ``named_files``: rows of a path and its bytes, stored as files below the folder ``root``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "named_files"
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
+        return NamedFileWriter(self.options["root"])
+
+
 def write_named_files(df: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """Write each row's bytes (or text) to ``root/<path>`` from the executors.
+    """Store each row's bytes or text as ``root/<path>``, from the executors, before this returns.
 
-    ``root`` is a folder every executor can reach, as a path or URI understood by
-    ``pyarrow.fs`` (local, HDFS, S3, GCS where available). Each file is written under a
-    unique temporary name and moved into place, so a retried task leaves a whole file,
-    never a torn one. Returns (path, length) per file.
+    ``root`` is a folder every executor can reach, as a path or URI understood by ``pyarrow.fs`` (local, HDFS, S3, GCS
+    where available). Returns the path and length of each file, read from ``df`` again.
     """
-    base_uri = root.rstrip("/")
-
-    def write(batches):
-        import pandas as pd
-
-        filesystem, base = _filesystem(base_uri)
-        for pdf in batches:
-            out_paths, out_lens = [], []
-            for rel, content in zip(pdf[path_col], pdf[content_col]):
-                data = content.encode("utf-8") if isinstance(content, str) else bytes(content)
-                target = f"{base}/{rel}"
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                tmp = f"{target}.{uuid.uuid4().hex}.part"
-                with filesystem.open_output_stream(tmp) as fh:
-                    fh.write(data)
-                filesystem.move(tmp, target)
-                out_paths.append(rel)
-                out_lens.append(len(data))
-            yield pd.DataFrame({"path": out_paths, "length": pd.Series(out_lens, dtype="int64")})
-
-    return df.select(F.col(path_col).alias(path_col), F.col(content_col).alias(content_col)).mapInPandas(write, _WRITTEN)
+    df.sparkSession.dataSource.register(NamedFiles)
+    files = df.select(F.col(path_col).alias("path"), F.col(content_col).cast("binary").alias("content"))
+    files.write.format(NamedFiles.name()).option("root", root.rstrip("/")).mode("append").save()
+    return files.select("path", F.octet_length("content").cast("long").alias("length"))
 
 
 def filled_key(t: Column, a: Column) -> Column:

@@ -11,15 +11,12 @@ from pyspark.sql.types import StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions.dates import utc_date
-
-
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+from ledgerlake.sources.versions import current_paths
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table or landed input with its declared schema."""
-    return spark.read.schema(schemas.nullable(schemas.TABLES[name])).parquet(table_path(root, name))
+    """Read the current version of one stored table or landed input with its declared schema."""
+    return spark.read.schema(schemas.nullable(schemas.TABLES[name])).parquet(*current_paths(spark, root, name))
 
 
 # Ticker and date columns used by the filtered scan of each stored table.
