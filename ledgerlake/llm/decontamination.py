@@ -58,6 +58,18 @@ class Templates:
     words: Words
     codes: np.ndarray
 
+    def windows(self, width: int, low: int = 0, high: int | None = None) -> np.ndarray:
+        """A hash of every run of ``width`` template words. A run of placeholders alone has that of its own words.
+
+        Any row of numbers would fit any other, so such runs match verbatim only.
+        """
+        codes = self.codes[low:high]
+        found, plain = window_hashes(codes, width), np.cumsum(np.append(0, codes > UNIT))
+        bare = plain[width:] == plain[:len(found)]
+        if bare.any():
+            found[bare] = window_hashes(self.words.hash[low:high], width)[bare]
+        return found.view(np.int64)
+
     def slots(self, at: int, width: int) -> list[str]:
         """The words that the placeholders of a window stand for."""
         held = at + np.flatnonzero(self.codes[at:at + width] <= UNIT)
@@ -103,7 +115,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                 for row, (low, high) in enumerate(zip(read.words.first[:-1].tolist(), read.words.first[1:].tolist())):
                     width = min(WINDOW, high - low)
                     if width >= 4:
-                        hashes = window_hashes(read.codes[low:high], width).view(np.int64).tolist()
+                        hashes = read.windows(width, low, high).tolist()
                         rows += [(ids[texts.first_row + row], width, h, at, read.slots(low + at, width)) for at, h in enumerate(hashes)]
             yield pa.RecordBatch.from_pylist([dict(zip(WINDOW_SCHEMA.names, r)) for r in rows], schema=WINDOW_SCHEMA)
 
@@ -126,7 +138,7 @@ def _matching_windows(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFra
             for texts in text_slices(batch.column(1)):
                 read = read_templates(texts)
                 for width, hashes in wanted.items():
-                    found = window_hashes(read.codes, width).view(np.int64)
+                    found = read.windows(width)
                     maybe = np.flatnonzero(bits[width][found & FILTER_MASK])
                     maybe = maybe[np.isin(found[maybe], hashes)]
                     row = np.searchsorted(read.words.first, maybe, "right") - 1

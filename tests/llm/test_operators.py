@@ -137,6 +137,15 @@ def test_leaks_with_several_parameters(spark):
     assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {(1, 1, 1.0, False), (2, 1, 1.0, True), (3, 2, 1.0, False)}
 
 
+def test_rows_of_numbers_match_verbatim_only(spark):
+    """A long document of numbers ends soon, and only the item's own row of numbers counts."""
+    row = lambda first, n: " ".join(str(k * 7 % 100_003) for k in range(first, first + n))
+    docs = [(1, row(5000, 90_000)), (2, f"{prose(1)} {row(1, 200)}"), (3, row(1, 40) + " and " + row(60_000, 900))]
+    items = spark.createDataFrame([(1, row(1, 200))], "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()
+    assert [(r.doc_id, r.share, r.reworded) for r in found] == [(2, 1.0, False)]
+
+
 def test_long_passages_leak_whatever_their_share(spark):
     words = prose(1, 400).split()
     docs = [(1, f"{prose(5)} {' '.join(words[150:250])} {prose(6)}"), (2, f"{prose(7)} {' '.join(words[150:190])} {prose(8)}")]
