@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import bar_instant, utc_date
-from ledgerlake.functions.numbers import safe_divide, text_to_double, text_to_long
+from ledgerlake.functions.numbers import finite_or_null, is_finite, safe_divide, text_to_double, text_to_long
 
 BACKFILL_DAYS = 3652
 
 
-def normalize_prices(bars: DataFrame) -> DataFrame:
-    """Landed bars in the stored price schema; bars without a readable date are dropped."""
+def normalize_prices(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Landed bars in the stored price schema, with ``keep`` columns; bars without a readable date are dropped."""
     return bars.select(
         "ticker",
         bar_instant(F.col("bar_date")).alias("date"),
@@ -22,7 +23,7 @@ def normalize_prices(bars: DataFrame) -> DataFrame:
         text_to_double(F.col("bar_high")).alias("high"),
         text_to_double(F.col("bar_low")).alias("low"),
         text_to_double(F.col("bar_close")).alias("adj_close"),
-        text_to_long(F.col("bar_volume")).alias("volume"),
+        text_to_long(F.col("bar_volume")).alias("volume"), *keep,
     ).where(F.col("date").isNotNull())
 
 
@@ -124,3 +125,81 @@ def price_gap_report(prices: DataFrame, as_of: dt.date, stale_after_days: int =
         (span_weekdays - F.col("_stored_weekdays")).cast("long").alias("missing_weekdays"),
         since.alias("days_since_last"), (since > stale_after_days).alias("stale"),
     )
+
+
+PRICES = ["open", "high", "low", "adj_close"]
+
+
+def restate_prices(prices: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ticker's stored days as one series on the vendor's current adjustment, given by the landed bars.
+
+    Days that were landed take the landed values. Others are scaled by what the next day in both says about the
+    adjustment (the last such day, after it). Tickers without such a day stay as stored. The series is ordered per ticker
+    after it was reduced to days, a set bounded by the calendar.
+    """
+    newest = F.max(F.struct("fetched_at", "date", "adj_close", "volume", "open", "high", "low"))
+    landed = normalize_prices(bars, ["fetched_at"]).where("ticker is not null and adj_close > 0").groupBy(
+        "ticker", utc_date(F.col("date")).alias("day")).agg(newest.alias("landed"))
+    stored = daily_price_series(prices).select("ticker", "day", F.struct(*PRICES, "volume").alias("stored"))
+    days = stored.join(landed, ["ticker", "day"], "full")
+    own = F.col("stored.adj_close")
+    scale = F.when(is_finite(own) & (own > 0), safe_divide(F.col("landed.adj_close"), own))
+    order = Window.partitionBy("ticker").orderBy("day")
+    after, before = order.rowsBetween(1, Window.unboundedFollowing), order.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("scale", scale).withColumn(
+        "near", F.coalesce(F.first("scale", ignorenulls=True).over(after), F.last("scale", ignorenulls=True).over(before)))
+    new = F.col("landed").isNotNull()
+    factor = F.when(new | F.col("near").isNull(), F.lit(1.0)).otherwise(F.col("near"))
+    value = lambda c: finite_or_null(F.when(new, F.col(f"landed.{c}")).otherwise(F.col(f"stored.{c}") * factor)).alias(c)
+    return days.select(
+        "ticker", "day", *map(value, PRICES), F.when(new, F.col("landed.volume")).otherwise(F.col("stored.volume")).alias("volume"), factor.alias("factor"),
+        F.when(new, "landed").when(F.col("near").isNull(), "stored").otherwise("restated").alias("basis"),
+    )
+
+
+def daily_valuations(prices: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each trading day's company value, and the newest figures filed before that day in relation to it.
+
+    ``filings`` has ``ticker``, ``accession_number``, ``report_end_date``, ``filed_date`` and the ratio inputs. Filings enter
+    the ordered days of their ticker on the day after they were filed; the newest so far is a running maximum.
+    """
+    newest = F.struct("report_end_date", "filed_date", "accession_number", "shares", "net_income", "equity", "revenue", "operating_cash_flow", "capex")
+    known = filings.where("filed_date is not null").groupBy("ticker", F.date_add("filed_date", 1).alias("day")).agg(F.max(newest).alias("filing"))
+    days = daily_price_series(prices).where(is_finite(F.col("adj_close")) & (F.col("adj_close") > 0)).select("ticker", "day", "adj_close")
+    so_far = F.max("filing").over(Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    valued = days.unionByName(known, allowMissingColumns=True).withColumn("f", so_far).where("adj_close is not null and f is not null")
+    value = finite_or_null(F.col("adj_close") * F.col("f.shares"))
+    valued = valued.withColumn("market_cap", F.when(value > 0, value))
+    per_value = lambda c, name: safe_divide(c, F.col("market_cap")).alias(name)
+    return valued.select(
+        "ticker", "day", "adj_close", "f.accession_number", "market_cap", per_value(F.col("f.net_income"), "earnings_yield"),
+        per_value(F.col("f.equity"), "book_to_market"), per_value(F.col("f.revenue"), "sales_yield"),
+        per_value(F.col("f.operating_cash_flow") - F.col("f.capex"), "fcf_yield"),
+    )
+
+
+def unusual_moves(prices: DataFrame, window: int, threshold: float) -> DataFrame:
+    """Days whose price change lies ``threshold`` standard deviations or more from the ticker's ``window`` changes before."""
+    days = daily_price_series(prices).where(is_finite(F.col("adj_close")) & (F.col("adj_close") > 0))
+    order = Window.partitionBy("ticker").orderBy("day")
+    past = order.rowsBetween(-window, -1)
+    change = days.select("ticker", "day", (F.col("adj_close") / F.lag("adj_close").over(order) - 1).alias("change"))
+    seen = change.select("*", F.count("change").over(past).alias("n"), F.avg("change").over(past).alias("mean"), F.stddev_samp("change").over(past).alias("spread"))
+    z = F.when((F.col("n") == window) & (F.col("spread") > 0), safe_divide(F.col("change") - F.col("mean"), F.col("spread")))
+    return seen.select("ticker", "day", "change", z.alias("z")).where(F.abs("z") >= threshold)
+
+
+def explain_moves(moves: DataFrame, filings: DataFrame, events: DataFrame, days: int) -> DataFrame:
+    """Each move with the latest filing and all news events of its ticker on its day or up to ``days`` days before.
+
+    ``filings``: one row per accession of the stored table. ``events``: news events. Both are joined day by day.
+    """
+    span = moves.select("ticker", "day", F.explode(F.sequence(F.date_sub("day", days), F.col("day"))).alias("on"))
+    stored = filings.select(F.col("Ticker").alias("of"), "FiledDate", "AccessionNumber", "FormType")
+    filed = span.join(stored, (F.col("ticker") == F.col("of")) & (F.col("on") == F.col("FiledDate"))).groupBy("ticker", "day").agg(
+        F.max(F.struct("FiledDate", "AccessionNumber", "FormType")).alias("f"))
+    news = span.join(events.select(F.col("ticker").alias("of"), "event_date", "event"), (F.col("ticker") == F.col("of")) & (F.col("on") == F.col("event_date")))
+    news = news.groupBy("ticker", "day").agg(F.array_sort(F.collect_set("event")).alias("events"))
+    return moves.join(filed, ["ticker", "day"], "left").join(news, ["ticker", "day"], "left").select(
+        "ticker", "day", "change", "z", F.col("f.AccessionNumber").alias("accession_number"), F.col("f.FormType").alias("form_type"),
+        F.coalesce("events", F.array().cast("array<string>")).alias("events"))

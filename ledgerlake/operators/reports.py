@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import bullets, first_line_match, label_detail, section_text, trimmed
@@ -135,3 +135,30 @@ def filing_report_metrics(parsed: DataFrame) -> DataFrame:
         F.when(y.rlike(YOY), F.regexp_extract(y, YOY, 1).try_cast("double")).alias("yoy_pct"),
         F.when(acc.startswith("Accel"), F.lit(True)).when(acc.startswith("Decel"), F.lit(False)).alias("accelerating"),
     )
+
+
+WORD = r"[\p{L}\p{Nd}]+"
+
+
+def search_reports(reports: DataFrame, questions: list[str], k: int) -> DataFrame:
+    """The ``k`` stored reports that match each question best, by Okapi BM25 over their words.
+
+    Words are runs of letters and digits, whatever their case. Only the questions' own words leave a report, with their counts.
+    """
+    spark = reports.sparkSession
+    words = lambda text: F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    asked = spark.createDataFrame(list(enumerate(questions, 1)), "question int, text string").select(
+        "question", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    wanted = F.array(*[F.lit(r.word) for r in asked.select("word").distinct().collect()]).cast("array<string>")
+    texts = reports.where(~F.col("body").startswith("Error:")).select("path", words(F.col("body")).alias("words"))
+    total, mean = texts.agg(F.count("*"), F.coalesce(F.avg(F.size("words")), F.lit(0.0))).first()
+    hits = texts.select("path", F.size("words").alias("len"), F.explode(F.filter("words", lambda w: F.array_contains(wanted, w))).alias("word"))
+    found = hits.groupBy("path", "len", "word").agg(F.count("*").alias("f"))
+    rarity = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    weight = rarity * F.col("f") * 2.2 / (F.col("f") + 1.2 * (0.25 + 0.75 * F.col("len") / F.lit(mean)))
+    spread = found.groupBy("word").agg(F.count("*").alias("n"))
+    scored = found.join(spread, "word").join(F.broadcast(asked), "word").groupBy("question", "path").agg(F.sum(weight).alias("score"))
+    place = F.row_number().over(Window.partitionBy("question").orderBy(F.round("score", 9).desc(), "path"))
+    ticker, accession, _ = txt_keys(F.col("path"))
+    return scored.where("score > 0").withColumn("rank", place).where(F.col("rank") <= k).select(
+        "question", "rank", "path", ticker.alias("ticker"), accession.alias("accession_number"), "score")

@@ -95,3 +95,75 @@ def test_forecasts_against_prices(spark, root):
 def test_inputs_from_identities(spark, root):
     rows = {tuple(r) for r in analysis.derive_ratio_inputs(spark, root).collect()}
     assert rows == {("1", "AB", "revenue", 42.0, "gross_profit"), ("1", "AB", "total_liabilities", 120.0, "balance_sheet")}
+
+
+def test_restated_prices(spark, tmp_path):
+    bar = lambda day, close, fetched=1, ticker="AB": (ticker, T(2026, 1, fetched), day, "1", "1", "1", close, "5", "0", "0")
+    root = write_tables(spark, str(tmp_path / "t"), {
+        "price_data": [
+            price("AB", D(2025, 1, 1), 8.0, open=4.0, high=NAN, volume=7), price("AB", D(2025, 1, 2), 10.0), price("AB", D(2025, 1, 3), 12.0),
+            price("AB", D(2025, 1, 4), 20.0), price("AB", D(2025, 1, 5), 6.0), price("CD", D(2025, 1, 1), 3.0)],
+        "price_bars": [bar("2025-01-02", "9"), bar("2025-01-02", "5", 2), bar("2025-01-04", "5"), bar("2025-01-06", "7"), bar("2025-01-01", "0"), bar("2025-01-02", "1", ticker="EF")],
+    })
+    rows = lambda where: {(r.ticker, r.day.day): (r.adj_close, r.factor, r.basis) for r in analysis.restate_prices(spark, where).collect()}
+    want = {
+        ("AB", 1): (4.0, 0.5, "restated"), ("AB", 2): (5.0, 1.0, "landed"), ("AB", 3): (3.0, 0.25, "restated"), ("AB", 4): (5.0, 1.0, "landed"),
+        ("AB", 5): (1.5, 0.25, "restated"), ("AB", 6): (7.0, 1.0, "landed"), ("CD", 1): (3.0, 1.0, "stored"), ("EF", 2): (1.0, 1.0, "landed")}
+    assert rows(root) == want
+    first = analysis.restate_prices(spark, root).where("ticker = 'AB' and day = '2025-01-01'").first()
+    assert (first.open, first.high, first.volume) == (2.0, None, 7)
+    store = str(tmp_path / "s")
+    assert analysis.run_restate_prices(spark, root, store) == 8
+    assert {k: v[0] for k, v in rows(store).items()} == {k: v[0] for k, v in want.items()}
+
+
+def test_valuations_use_the_newest_figures_filed_before_the_day(spark, tmp_path):
+    header = ["shares_outstanding", "netincomeloss", "stockholdersequity"]
+    root = write_tables(spark, str(tmp_path / "t"), {
+        "filing_metadata": [
+            filing(Ticker="AB", AccessionNumber=a, FiledDate=f, ReportEndDate=e)
+            for a, f, e in (("1", D(2025, 2, 3), D(2024, 12, 31)), ("2", D(2025, 2, 5), D(2023, 12, 31)), ("3", D(2025, 2, 6), D(2025, 1, 31)))],
+        "statement_files": [csv_file("balance", "AB", a, header, v) for a, v in (("1", ["10", "5", ""]), ("2", ["99", "9", "9"]), ("3", ["-1", "5", "2"]))],
+        "price_data": [price("AB", D(2025, 2, d), 2.0) for d in range(3, 8)] + [price("AB", D(2025, 2, 8), INF), price("CD", D(2025, 2, 7), 2.0)],
+    })
+    rows = {r.day.day: (r.accession_number, r.market_cap, r.earnings_yield, r.book_to_market) for r in analysis.daily_valuations(spark, root).collect()}
+    assert rows == {**{d: ("1", 20.0, 0.25, None) for d in (4, 5, 6)}, 7: ("3", None, None, None)}
+
+
+def test_unusual_moves_and_what_came_before(spark, tmp_path):
+    start, closes = D(2024, 2, 20), [100.0]
+    for k in range(70):
+        closes.append(closes[-1] * (1.5 if k == 65 else 0.5 if k == 10 else 1.01 if k % 2 else 0.99))
+    days = [start + dt.timedelta(k) for k in range(len(closes))]
+    move = days[66]
+    root = write_tables(spark, str(tmp_path / "t"), {
+        "price_data": [price("AB", d, c) for d, c in zip(days, closes)] * 2,
+        "filing_metadata": [filing(Ticker="AB", AccessionNumber=str(k), FiledDate=move - dt.timedelta(k), FormType=f"F{k}") for k in (4, 3, 2)],
+        "report_files": [news_report("9", T(2025, 1, 1), "Flat", impacts=["Upward"]), (
+            "r/headline-assessment/AB_8.txt", T(2025, 1, 1),
+            f"  * **Headline Summary Date Range**: 2024-04-01 to 2024-05-01\n  * **Key News Events**:\n    * {move}: Strike; Directional Impact: Downward\n")],
+    })
+    rows = analysis.explain_price_moves(spark, root).collect()
+    assert [(r.ticker, r.day, r.accession_number, r.form_type, r.events) for r in rows] == [("AB", move, "2", "F2", ["Strike"])]
+    assert round(rows[0].change, 9) == 0.5 and rows[0].z > 3
+
+
+def test_report_search_ranks_as_a_plain_count_does(spark, tmp_path):
+    import math
+    import re
+
+    bodies = ["Growth, growth and GROWTH!", "Growth of the plant", "the plant, the plant", "Error: growth plant", "été 2024", ""]
+    root = write_tables(spark, str(tmp_path / "t"), {"report_files": [(f"r/filing-analysis/AB_{k}.txt", T(2025, 1, 1), b) for k, b in enumerate(bodies)]})
+    questions = ["Plant growth growth?", "ÉTÉ", "nothing"]
+    texts = {f"r/filing-analysis/AB_{k}.txt": re.findall(r"\w+", b.lower()) for k, b in enumerate(bodies) if not b.startswith("Error:")}
+    mean, want = sum(map(len, texts.values())) / len(texts), []
+    for number, question in enumerate(questions, 1):
+        scores = {}
+        for path, words in texts.items():
+            for w in set(re.findall(r"\w+", question.lower())) & set(words):
+                n, f = sum(w in t for t in texts.values()), words.count(w)
+                scores[path] = scores.get(path, 0) + math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(words) / mean))
+        best = sorted(scores.items(), key=lambda s: (-round(s[1], 9), s[0]))[:2]
+        want += [(number, rank, path, round(score, 9)) for rank, (path, score) in enumerate(best, 1)]
+    got = analysis.search_reports(spark, root, questions, 2).collect()
+    assert sorted((r.question, r["rank"], r.path, round(r.score, 9)) for r in got) == want
