@@ -86,6 +86,7 @@ PRICE_BARS = _struct(
 )
 
 XBRL_DOCS = _struct(("accession_number", S), ("ticker", S), ("fetched_at", TS), ("body", S))
+XBRL_FETCHES = _struct(("accession_number", S), ("ticker", S), ("attempted_at", TS), ("http_status", I), ("error", S))
 STATEMENT_FILES = _struct(("path", S), ("size", L), ("written_at", TS), ("body", S))
 FILING_PDFS = _struct(("path", S), ("length", L), ("modificationTime", TS), ("content", BinaryType()))
 REPORT_FILES = _struct(("path", S), ("written_at", TS), ("body", S))
@@ -100,6 +101,7 @@ TABLES = {
     "company_details": COMPANY_DETAILS,
     "price_bars": PRICE_BARS,
     "xbrl_docs": XBRL_DOCS,
+    "xbrl_fetches": XBRL_FETCHES,
     "statement_files": STATEMENT_FILES,
     "filing_pdfs": FILING_PDFS,
     "report_files": REPORT_FILES,

@@ -121,3 +121,28 @@ def test_document_jobs_repeat_only_what_failed(spark, tmp_path):
     assert (store / "pdfs/A_1.pdf").read_bytes()[:5] == b"%PDF-" and (store / "filing-analysis/A_1.txt").read_text() == "report on 205"
     assert (store / "headline-assessment/A_1.txt").exists() and not (store / "pdfs/B_2.pdf").exists()
     assert document_jobs.document_requests(spark, str(store)).where("not stored").count() == 3
+
+
+def test_xbrl_is_requested_until_it_is_usable(spark, tmp_path):
+    from ledgerlake.plans.xbrl_fetches import fetch_xbrl
+
+    first = T(2026, 1, 1)
+    root = write_tables(spark, str(tmp_path / "t"), {
+        "filing_metadata": [filing(Ticker="AB", AccessionNumber=a, FormType="10-K") for a in "12345"],
+        "xbrl_docs": [("1", "AB", first, xbrl({"NetIncomeLoss": 1}, 1)), ("2", "AB", first, "{")],
+        "xbrl_fetches": [("3", "ZZ", first, None, "b"), ("3", "AB", first, None, "b"), ("3", "AB", first, 500, "z"), ("3", "AB", first, 500, "a"), ("-3", "AB", T(2025, 1, 1), 200, None)],
+    })
+    asked, store = str(tmp_path / "asked"), str(tmp_path / "store")
+
+    def client(accession):
+        with open(asked, "a") as log:
+            log.write(accession)
+        if accession == "4":
+            raise TimeoutError("made up for the test")
+        return (404, None) if accession == "5" and open(asked).read().count("5") < 3 else (200, xbrl({"NetIncomeLoss": 1}, 1))
+
+    states = lambda: {r.accession_number: (r.state, r.attempts, r.last_status) for r in fetch_xbrl(spark, root, client, store).collect()}
+    assert states() == {"1": ("ready", 0, None), "2": ("unusable", 0, None), "3": ("failed", 4, 500), "4": ("never_requested", 0, None), "5": ("never_requested", 0, None)}
+    assert "".join(sorted(open(asked).read())) == "23444555"
+    assert states() == {"1": ("ready", 0, None), "2": ("ready", 1, 200), "3": ("ready", 5, 200), "4": ("failed", 3, None), "5": ("ready", 3, 200)}
+    assert "".join(sorted(open(asked).read())) == "23444444555"
