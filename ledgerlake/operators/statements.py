@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.concepts import concept_group, concept_name
@@ -247,3 +247,22 @@ def statement_csvs(statements: DataFrame, filings: DataFrame, folder: str, writt
         F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("path"), F.octet_length(body).cast("long").alias("size"),
         F.lit(as_utc(written_at)).cast("timestamp").alias("written_at"), body.alias("body"),
     )
+
+
+def point_in_time_fundamentals(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """Every reported figure with the days on which it was the newest one known.
+
+    ``facts``: dated facts. ``filings``: one row per accession. A figure is a ticker's concept over one period. It gets a
+    row when it is first filed and whenever a later filing changes it; ``known_until`` is the day of the next change. The
+    ordered filings of one figure are few, as they all report the same period.
+    """
+    stored = filings.where((F.col("Ticker") != "") & F.col("FiledDate").isNotNull()).select(
+        F.col("AccessionNumber").alias("accession_number"), F.col("Ticker").alias("ticker"), F.col("FiledDate").alias("known_from"))
+    named = facts.withColumn("concept", concept_group(concept_name(F.col("raw_key"), F.col("key_position")))).join(stored, "accession_number")
+    figure = ["ticker", "statement", "concept", "period_start", "period_end"]
+    order = F.struct("accession_number", -F.col("key_position"), -F.col("position"))
+    daily = named.groupBy(*figure, "known_from").agg(F.max_by(F.struct("value", "accession_number"), order).alias("f"))
+    by_day = Window.partitionBy(*figure).orderBy("known_from")
+    before = F.lag("f.value").over(by_day)
+    changes = daily.withColumn("changed", before.isNull() | (before != F.col("f.value"))).where("changed")
+    return changes.select(*figure, "known_from", F.lead("known_from").over(by_day).alias("known_until"), "f.value", "f.accession_number")

@@ -229,6 +229,11 @@ def run_extract_statements(spark: SparkSession, root: str, out_root: str | None
     return summary | {"files_written": count, "filing_snapshot": current_paths(spark, store, "filing_metadata")[0]}
 
 
+def point_in_time_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Reported figures with the days on which each was the newest one known, so that backtests see none before its filing."""
+    return st.point_in_time_fundamentals(xbrl.dated_facts(_docs(spark, root)), filing_ops.dedupe_filing_metadata(read_table(spark, root, "filing_metadata")))
+
+
 BACKLOG_STATES = ("no_document", "unreadable", "no_statements", "ready")
 
 

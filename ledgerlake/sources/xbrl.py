@@ -204,6 +204,23 @@ def explode_facts(docs: DataFrame) -> DataFrame:
     return document_facts(latest_documents(docs)).where(F.col("value").isNotNull()).drop("number")
 
 
+def dated_facts(docs: DataFrame) -> DataFrame:
+    """Numbers of the latest valid documents with the period each covers, leaving out those of segments and without an end.
+
+    A balance-sheet figure ends at its instant and has no start. A concept holding one object is a list of one.
+    """
+    keys = statement_keys(latest_documents(docs))
+    node = F.col("node")
+    items = F.coalesce(as_list(node), F.when(as_object(node).isNotNull(), F.array(node)))
+    facts = keys.select("accession_number", "statement", "raw_key", "key_position", F.posexplode(items).alias("position", "item"))
+    part = lambda path, kind="string": F.try_variant_get(F.col("item"), path, kind)
+    segment = part("$.segment", "variant")
+    return facts.where(segment.isNull() | F.is_variant_null(segment)).select(
+        "accession_number", "statement", "raw_key", "key_position", "position", date_text(part("$.period.startDate")).alias("period_start"),
+        F.coalesce(date_text(part("$.period.endDate")), date_text(part("$.period.instant"))).alias("period_end"), text_to_double(part("$.value")).alias("value"),
+    ).where("period_end is not null and value is not null")
+
+
 def _share_candidate(v: Column) -> tuple[Column, Column]:
     """(decides, shares) for one share-count candidate."""
     kind = F.schema_of_variant(v)

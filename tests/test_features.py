@@ -167,3 +167,26 @@ def test_report_search_ranks_as_a_plain_count_does(spark, tmp_path):
         want += [(number, rank, path, round(score, 9)) for rank, (path, score) in enumerate(best, 1)]
     got = analysis.search_reports(spark, root, questions, 2).collect()
     assert sorted((r.question, r["rank"], r.path, round(r.score, 9)) for r in got) == want
+
+
+def test_figures_are_known_from_their_filing_on(spark, tmp_path):
+    from ledgerlake.plans import statements
+
+    fact = lambda value, start="2024-01-01", end="2024-03-31", **more: {"period": {"startDate": start, "endDate": end}, "value": value, **more}
+    document = lambda *revenues, **other: json.dumps({"StatementsOfIncome": {"Revenues": list(revenues)}, **other})
+    docs = [
+        document(fact("10"), fact("99"), fact("7", segment={"dimension": "x"}), fact("8", segment=["x"]), fact("n/a"), {"value": "5"}, fact(12, end="2024-06-30", segment=None),
+                 BalanceSheets={"Assets": {"period": {"instant": "2024-03-31"}, "value": "3"}}),
+        document(fact("10")), document(fact("11")), document(fact("10")), document(fact("1")),
+    ]
+    filed = [D(2024, 5, 1), D(2024, 8, 1), D(2024, 11, 1), D(2025, 2, 1), None]
+    root = write_tables(spark, str(tmp_path / "t"), {
+        "xbrl_docs": [(str(k), "zz", T(2025, 1, 1), d) for k, d in enumerate(docs)],
+        "filing_metadata": [filing(Ticker="AB", AccessionNumber=str(k), FiledDate=d) for k, d in enumerate(filed)],
+    })
+    rows = {(r.concept, r.period_start, r.period_end.month, r.known_from): (r.known_until, r.value, r.accession_number)
+            for r in statements.point_in_time_fundamentals(spark, root).collect()}
+    year = D(2024, 1, 1)
+    assert rows == {
+        ("revenues", year, 3, filed[0]): (filed[2], 10.0, "0"), ("revenues", year, 3, filed[2]): (filed[3], 11.0, "2"), ("revenues", year, 3, filed[3]): (None, 10.0, "3"),
+        ("revenues", year, 6, filed[0]): (None, 12.0, "0"), ("assets", None, 3, filed[0]): (None, 3.0, "0")}
