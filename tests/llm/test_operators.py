@@ -73,6 +73,23 @@ def test_trie_finds_all_similar_sets():
     assert set_trie.linked_groups(sets, 75).tolist() == root.tolist()
 
 
+def variants(count, size=200, seed=8):
+    """Versions of one set: most differ in little, every third in too much to be similar to another."""
+    draw = np.random.default_rng(seed)
+    for k in range(count):
+        kept = np.flatnonzero(draw.random(size) > (0.35 if k % 3 == 2 else 0.03))
+        yield np.append(kept, 10_000 * (k + 1) + np.arange(size - len(kept)))
+
+
+def test_many_versions_of_one_set_take_few_walks(monkeypatch):
+    """Sets that belong to no group must not make every other set walk through the trie."""
+    walks, similar = [], set_trie.SetTrie.similar
+    monkeypatch.setattr(set_trie.SetTrie, "similar", lambda *a: walks.append(1) or similar(*a))
+    group = set_trie.linked_groups(list(variants(900)), 75)
+    assert group.tolist() == [k if k % 3 == 2 else 0 for k in range(900)]
+    assert len(walks) <= 2
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(50, 60), (60, 50), (None, 3), (70, 70)], "a bigint, b bigint")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
