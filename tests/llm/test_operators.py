@@ -90,6 +90,14 @@ def test_many_versions_of_one_set_take_few_walks(monkeypatch):
     assert len(walks) <= 2
 
 
+def test_blocks_of_a_large_group_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    rows = [(k, len(s), s.tolist()) for k, s in enumerate(variants(60))]
+    links = near_duplicates.similar_sets(spark.createDataFrame(rows, "doc_id bigint, n_shingles bigint, shingles array<bigint>"))
+    groups = components.connected_components(links).groupBy("component").count().collect()
+    assert [tuple(r) for r in groups] == [(0, 40)]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)] + [(50, 60), (60, 50), (None, 3), (70, 70)], "a bigint, b bigint")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
